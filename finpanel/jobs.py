@@ -114,3 +114,69 @@ def debt_risk_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debt bands for every company-period against its sector-year mean."""
     return reports.debt_risk_flags_all_years(enriched_facts(spark, source_dir))
+
+
+# Quality ----------------------------------------------------------------------------------
+
+from finpanel.operators import clean as clean_ops  # noqa: E402
+from finpanel.operators import quality  # noqa: E402
+from finpanel.sources.raw import read_raw_tables, read_table  # noqa: E402
+
+
+def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct companies and the sorted years of the panel."""
+    return quality.panel_summary(master_panel(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric panel columns with more than ten percent NULLs, worst first."""
+    return quality.null_profile(master_panel(spark, source_dir))
+
+
+def sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each of the three sanity rules."""
+    return quality.sanity_checks(master_panel(spark, source_dir))
+
+
+def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated keys of the dimension and the fact table."""
+    panel = master_panel(spark, source_dir)
+    return quality.key_audit(warehouse.companies_dim(panel), warehouse.financials_fact(panel))
+
+
+def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panel companies without a company profile."""
+    return quality.orphan_audit(master_panel(spark, source_dir), read_table(spark, source_dir, "company_profiles"))
+
+
+def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that break the warehouse's declared lengths, whole amounts or precision."""
+    return quality.domain_audit(master_panel(spark, source_dir))
+
+
+def entity_history(spark: SparkSession, source_dir: str, symbol: str = "NA") -> DataFrame:
+    """One company's history with readable labels (default symbol: the text 'NA')."""
+    return quality.entity_history(enriched_facts(spark, source_dir), symbol)
+
+
+def statement_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mapped vendor columns missing from each raw statement table."""
+    inputs = _inputs(spark, source_dir)
+    return clean_ops.statement_column_check(spark, inputs.statements, inputs.metrics)
+
+
+def unmatched_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Period ends present in some statement tables but not all three."""
+    t = read_raw_tables(spark, source_dir)
+    return quality.unmatched_periods(t["income_statements"], t["balance_sheets"], t["cash_flows"])
+
+
+def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company: year span, period count and missing years in the panel."""
+    return quality.panel_coverage(master_panel(spark, source_dir))
+
+
+def unparsed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw statement cells whose text is not a number."""
+    inputs = _inputs(spark, source_dir)
+    return quality.unparsed_amounts(inputs.statements, inputs.metrics)
