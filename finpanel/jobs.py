@@ -7,11 +7,17 @@ and the universe. Every job reads its inputs there and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from finpanel.operators import warehouse
+from finpanel.operators import clean as clean_ops
+from finpanel.operators import quality, warehouse
+from finpanel.plans import dashboard, extras, publish, refresh
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import reports
+from finpanel.schema import STATEMENT_TABLES
+from finpanel.sources import csv, storage
+from finpanel.sources import payloads as pl
+from finpanel.sources.raw import read_raw_tables, read_table
 
 
 # Panel ------------------------------------------------------------------------------------
@@ -118,9 +124,6 @@ def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Quality ----------------------------------------------------------------------------------
 
-from finpanel.operators import clean as clean_ops  # noqa: E402
-from finpanel.operators import quality  # noqa: E402
-from finpanel.sources.raw import read_raw_tables, read_table  # noqa: E402
 
 
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,3 +183,228 @@ def unparsed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw statement cells whose text is not a number."""
     inputs = _inputs(spark, source_dir)
     return quality.unparsed_amounts(inputs.statements, inputs.metrics)
+
+
+# Collection -------------------------------------------------------------------------------
+
+
+
+def _payload_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    base = source_dir.rstrip("/")
+    return (
+        pl.read_payloads(spark, f"{base}/statement_payloads.parquet"),
+        pl.read_universe(spark, f"{base}/universe.parquet"),
+    )
+
+
+def collect_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long statement rows from the latest usable fetch per universe symbol and kind."""
+    return pl.collect_statements(*_payload_inputs(spark, source_dir))
+
+
+def collect_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One company profile per universe symbol from its latest usable info fetch."""
+    return pl.collect_profiles(*_payload_inputs(spark, source_dir))
+
+
+def ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed payload rows that yield no data, with the first reason."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    return pl.rejects(pl.classify(payloads, universe))
+
+
+def collect_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and company counts of each raw table the collection writes."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    return pl.collect_counts(pl.collect_statements(payloads, universe), universe)
+
+
+def restated_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement items whose value changed between fetches."""
+    return pl.restated_values(*_payload_inputs(spark, source_dir))
+
+
+def universe_fetch_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Universe symbols lacking a usable fetch of a kind, with what was tried."""
+    return pl.universe_fetch_gaps(*_payload_inputs(spark, source_dir))
+
+
+# Dashboard datasets -----------------------------------------------------------------------
+
+
+
+def dash_headline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures over each company's latest period."""
+    return dashboard.headline(enriched_facts(spark, source_dir))
+
+
+def dash_revenue_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest revenue of each company."""
+    return dashboard.revenue_by_company(enriched_facts(spark, source_dir))
+
+
+def dash_sector_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sector's share of total latest revenue."""
+    return dashboard.sector_revenue_share(enriched_facts(spark, source_dir))
+
+
+def dash_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue per year."""
+    return dashboard.revenue_trend(enriched_facts(spark, source_dir))
+
+
+def dash_margin_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, net and free-cash-flow margins of each latest row, long form."""
+    return dashboard.margin_comparison(enriched_facts(spark, source_dir))
+
+
+def dash_sector_vs_overall_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean latest net margin per sector against the overall mean."""
+    return dashboard.sector_vs_overall_margin(enriched_facts(spark, source_dir))
+
+
+def dash_revenue_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest revenue against latest net margin per company."""
+    return dashboard.revenue_vs_margin(enriched_facts(spark, source_dir))
+
+
+def dash_sector_growth_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean revenue growth per sector and year."""
+    return dashboard.sector_growth_trend(enriched_facts(spark, source_dir))
+
+
+def dash_leverage_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic-light leverage status of each latest row."""
+    return dashboard.leverage_status(enriched_facts(spark, source_dir))
+
+
+def dash_health_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies ranked by health score."""
+    return dashboard.health_rank(enriched_facts(spark, source_dir))
+
+
+def dash_liquidity_vs_leverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest current ratio against latest debt-to-equity per company."""
+    return dashboard.liquidity_vs_leverage(enriched_facts(spark, source_dir))
+
+
+def dash_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk table of latest rows: debt flag, liquidity and health score."""
+    return dashboard.risk_summary(enriched_facts(spark, source_dir))
+
+
+def dash_growth_consistency_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steadiness of revenue growth per sector."""
+    return dashboard.growth_consistency_sector(enriched_facts(spark, source_dir))
+
+
+def dash_growth_consistency_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steadiness of revenue growth per company."""
+    return dashboard.growth_consistency_company(enriched_facts(spark, source_dir))
+
+
+# Publishing and refresh -------------------------------------------------------------------
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of ``job`` inside the cluster's shared folder."""
+    return f"{storage.shared_dir(spark).rstrip('/')}/finpanel-runs/{job}-{storage.new_version()}"
+
+
+def _staged_panel(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """The panel written once to ``root`` and read back, so later stages reuse it."""
+    path = f"{root}/staged_panel"
+    master_panel(spark, source_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _published(spark: SparkSession, source_dir: str, job: str) -> str:
+    root = run_dir(spark, job)
+    publish.load_warehouse(_staged_panel(spark, source_dir, root), root)
+    return root
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit and publish the dimension and fact table; counts read back."""
+    root = run_dir(spark, "load_warehouse")
+    return publish.load_warehouse(_staged_panel(spark, source_dir, root), root)
+
+
+def reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven reports on the published warehouse, with their row counts."""
+    return publish.reports_run(spark, _published(spark, source_dir, "reports_run"))
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dashboard dataset rebuilt from the published warehouse, with row counts."""
+    return publish.dashboard_refresh(spark, _published(spark, source_dir, "dashboard_refresh"))
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collection, cleaning and warehouse load from landed payloads, with table counts."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    metric_map = read_table(spark, source_dir, "metric_map")
+    return refresh.end_to_end_refresh(spark, payloads, universe, metric_map, run_dir(spark, "end_to_end"))
+
+
+def incremental_panel_refresh(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+    """The panel refreshed batch by batch in landing order, replacing changed companies."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    metric_map = read_table(spark, source_dir, "metric_map")
+    root = run_dir(spark, "incremental")
+    for cutoff in refresh.landing_cutoffs(payloads, batches):
+        refresh.incremental_refresh(spark, payloads, universe, metric_map, root, cutoff)
+    return refresh.read_incremental(spark, root)
+
+
+def panel_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel written as CSV with a header and read back with declared types."""
+    path = f"{run_dir(spark, 'panel_csv')}/panel_csv"
+    csv.write_csv(master_panel(spark, source_dir), path)
+    return csv.read_csv(spark, path)
+
+
+def statement_upsert(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
+    """Every usable statement fetch merged into a keyed long table, in landing batches."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    root = run_dir(spark, "statement_upsert")
+    result = None
+    lo = None
+    for cutoff in refresh.landing_cutoffs(payloads, batches):
+        landed = F.unix_micros("landed_at")
+        window = landed <= F.lit(cutoff) if lo is None else (landed > F.lit(lo)) & (landed <= F.lit(cutoff))
+        items = pl.all_usable_items(payloads.filter(window), universe)
+        result = refresh.merge_statement_items(spark, root, items)
+        lo = cutoff
+    return result
+
+
+# Further analyses -------------------------------------------------------------------------
+
+def leverage_vs_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debt-to-equity of every company-period relative to its sector's all-years mean."""
+    return extras.leverage_vs_sector(enriched_facts(spark, source_dir))
+
+
+def peer_relative_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every KPI beside its sector-year peer mean, long form."""
+    return extras.peer_relative_kpis(enriched_facts(spark, source_dir))
+
+
+def approx_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct companies per sector and year."""
+    return extras.approx_company_count(enriched_facts(spark, source_dir))
+
+
+def approx_margin_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate net-margin quartiles per sector and year."""
+    return extras.approx_margin_quartiles(enriched_facts(spark, source_dir))
+
+
+def panel_schema_drift_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw statement tables, whose metric columns differ, unioned by column name."""
+    t = read_raw_tables(spark, source_dir)
+    batches = [
+        t[table].withColumn("statement", F.lit(kind))
+        for kind, table in STATEMENT_TABLES.items()
+    ]
+    return extras.union_batches(batches)

@@ -59,20 +59,28 @@ def sanity_checks(panel: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(companies: DataFrame, financials: DataFrame) -> DataFrame:
-    """NULL or repeated keys of the dimension and repeated company-period keys of the facts."""
-    dim = (
+def dimension_key_audit(companies: DataFrame) -> DataFrame:
+    """Dimension symbols that are NULL or occur more than once."""
+    return (
         companies.groupBy("symbol").agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("symbol").isNull() | (F.col("occurrences") > 1))
         .select(F.lit("companies").alias("table_name"), "symbol",
                 F.lit(None).cast("date").alias("fiscal_year"), "occurrences")
     )
-    fact = (
+
+
+def fact_key_audit(financials: DataFrame) -> DataFrame:
+    """Fact (symbol, fiscal_year) keys with a NULL part or more than one row."""
+    return (
         financials.groupBy("symbol", "fiscal_year").agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("symbol").isNull() | F.col("fiscal_year").isNull() | (F.col("occurrences") > 1))
         .select(F.lit("financials").alias("table_name"), "symbol", "fiscal_year", "occurrences")
     )
-    return dim.unionByName(fact)
+
+
+def key_audit(companies: DataFrame, financials: DataFrame) -> DataFrame:
+    """NULL or repeated keys of the dimension and repeated company-period keys of the facts."""
+    return dimension_key_audit(companies).unionByName(fact_key_audit(financials))
 
 
 def orphan_audit(panel: DataFrame, profiles: DataFrame) -> DataFrame:
