@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from finpanel.functions.numbers import safe_ratio
-from finpanel.schema import GROWTH_DEFS, RATIO_DEFS
+from finpanel.schema import AMOUNTS, GROWTH_DEFS, RATIO_DEFS
 
 
 def add_ratios(df: DataFrame) -> DataFrame:
@@ -19,15 +19,19 @@ def add_growth(
     entity: str = "symbol",
     order: str = "fiscal_year",
     defs: list[tuple[str, str]] = GROWTH_DEFS,
+    tie_breakers: list[str] = AMOUNTS,
 ) -> DataFrame:
     """Change from the previous row of the same entity, in period order.
 
     With ``fill_gaps`` a NULL value is replaced by the entity's latest earlier non-NULL value
     before comparing, so a missing value shows zero growth. Growth is NULL on an entity's
     first row and when the base is NULL or zero. A negative base is not sign-corrected.
-    The comparison is with the previous row even across a missing year.
+    The comparison is with the previous row even across a missing year. Rows sharing an
+    entity and period are ordered by ``tie_breakers`` (ascending, NULLs first), so the
+    result does not depend on how rows reach the window.
     """
-    w = W.partitionBy(entity).orderBy(order)
+    ties = [F.col(c).asc_nulls_first() for c in tie_breakers if c in df.columns]
+    w = W.partitionBy(entity).orderBy(F.col(order), *ties)
     running = w.rowsBetween(W.unboundedPreceding, W.currentRow)
     base = {}
     for name, measure in defs:

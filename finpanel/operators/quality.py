@@ -41,19 +41,23 @@ def null_profile(panel: DataFrame, columns: list[str] = NUMERIC_COLUMNS, thresho
     )
 
 
-SANITY_RULES = {
-    "negative_revenue": F.col("revenue") < 0,
-    "negative_current_ratio": (F.col("current_ratio") < 0)
-    | ((F.col("current_liabilities") == 0) & (F.col("current_assets") < 0)),
-    "extreme_net_margin": (F.abs(F.col("net_margin")) > 5)
-    | ((F.col("revenue") == 0) & F.col("net_income").isNotNull() & (F.col("net_income") != 0)),
-}
+def sanity_rules() -> dict[str, Column]:
+    """The three sanity rules. Ratios the panel leaves NULL for a zero divisor are caught
+    from their inputs: zero liabilities with negative assets, zero revenue with income."""
+    return {
+        "negative_revenue": F.col("revenue") < 0,
+        "negative_current_ratio": (F.col("current_ratio") < 0)
+        | ((F.col("current_liabilities") == 0) & (F.col("current_assets") < 0)),
+        "extreme_net_margin": (F.abs(F.col("net_margin")) > 5)
+        | ((F.col("revenue") == 0) & F.col("net_income").isNotNull() & (F.col("net_income") != 0)),
+    }
 
 
 def sanity_checks(panel: DataFrame) -> DataFrame:
     """Rows breaking each sanity rule, always one row per rule, counted in one pass."""
-    agg = panel.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in SANITY_RULES.items()])
-    longf = agg.unpivot([], list(SANITY_RULES), "check_name", "violations")
+    rules = sanity_rules()
+    agg = panel.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
+    longf = agg.unpivot([], list(rules), "check_name", "violations")
     return longf.select(
         "check_name", F.col("violations").cast("long"), (F.col("violations") > 0).alias("flagged")
     )

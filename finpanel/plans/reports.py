@@ -14,6 +14,7 @@ from finpanel.operators.joins import null_safe_join
 from finpanel.operators.latest import latest_rows
 from finpanel.operators.peers import band, mean_round, peer_sums, relative_round
 from finpanel.operators.ranking import ntile_buckets, rank_within
+from finpanel.schema import AMOUNTS
 
 HEALTH_WEIGHTS = [  # KPI and weight in hundredths; the weights sum to 100
     ("net_margin", 30), ("current_ratio", 20), ("revenue_growth", 25), ("roe", 15),
@@ -70,12 +71,17 @@ def sector_profitability_rank(facts: DataFrame) -> DataFrame:
 
 
 def revenue_history(facts: DataFrame) -> DataFrame:
-    """Revenue per company over all periods with stored growth, running total and prior value."""
-    w = W.partitionBy("symbol").orderBy("fiscal_year_int", "fiscal_year")
+    """Revenue per company over all periods with stored growth, running total and prior value.
+
+    Rows sharing a symbol and period are ordered by their amounts, so the running values are
+    reproducible.
+    """
+    ties = [F.col(a).asc_nulls_first() for a in AMOUNTS]
+    w = W.partitionBy("symbol").orderBy("fiscal_year_int", "fiscal_year", *ties)
     running = w.rowsBetween(W.unboundedPreceding, W.currentRow)
     rb = scaled_round(F.col("revenue"), 10 ** 9, 2)
     staged = facts.select(
-        "symbol", "name", "fiscal_year", "fiscal_year_int", "revenue", "revenue_growth",
+        "symbol", "name", "fiscal_year", "fiscal_year_int", "revenue_growth", *AMOUNTS,
         F.sum(F.col("revenue").cast("decimal(38,0)")).over(running).alias("_cum"),
     )
     return staged.select(
