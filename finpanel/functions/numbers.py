@@ -34,6 +34,40 @@ def parse_amount(c: Column, data_type=None) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_amount_sql(name: str) -> Column:
+    """``parse_amount`` of a text column given by name, as one SQL expression.
+
+    Used where the rule is applied to many columns at once: one expression per column keeps
+    plan construction cheap.
+    """
+    pattern = NUMBER_PATTERN.replace("\\", "\\\\")
+    c = q(name)
+    return F.expr(f"CASE WHEN {c} RLIKE '{pattern}' THEN try_cast({c} AS DOUBLE) END")
+
+
+def whole_long_sql(name: str) -> Column:
+    """``whole_long`` of a column given by name, as one SQL expression."""
+    c = f"CAST({q(name)} AS DOUBLE)"
+    return F.expr(
+        f"CASE WHEN {c} % 1 = 0 AND {c} >= {-_TWO_63!r} AND {c} < {_TWO_63!r} THEN CAST({c} AS BIGINT) END"
+    )
+
+
+def to_decimal_sql(name: str, precision: int, scale: int) -> Column:
+    """``to_decimal`` of a column given by name, as one SQL expression."""
+    bound = float(10 ** (precision - scale))
+    c = q(name)
+    return F.expr(
+        f"CASE WHEN CAST({c} AS DOUBLE) > {-bound!r} AND CAST({c} AS DOUBLE) < {bound!r} "
+        f"THEN try_cast({c} AS DECIMAL({precision},{scale})) END"
+    )
+
+
 def whole_long(c: Column) -> Column:
     """Double to long when it is a whole number within 64 bits, else NULL (never truncates)."""
     d = c.cast("double")

@@ -18,6 +18,13 @@ def round4_even(c: Column, places: int = 4) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def round4_even_sql(name: str, places: int = 4) -> Column:
+    """``round4_even`` of a column given by name, as one SQL expression."""
+    scale = float(10 ** places)
+    col = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"rint({col} * {scale!r}) / {scale!r}")
+
+
 def round_dec(c: Column, places: int) -> Column:
     """Decimal value rounded half away from zero, returned as double."""
     return F.round(c, places).cast("double")

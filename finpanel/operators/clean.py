@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
-from finpanel.functions.numbers import parse_amount
+from finpanel.functions.numbers import parse_amount, parse_amount_sql, q
 from finpanel.functions.rounding import round4_even
 from finpanel.schema import AMOUNTS, NON_KEY, STATEMENTS, STATEMENT_TABLES, vendor_column
 
@@ -64,26 +62,34 @@ def check_required(tables: dict[str, DataFrame], metrics: list[dict]) -> None:
         raise MissingColumnsError(missing)
 
 
-def select_mapped(df: DataFrame, statement: str, metrics: list[dict]) -> DataFrame:
+def select_mapped(df: DataFrame, statement: str, metrics: list[dict], coerce: bool = True) -> DataFrame:
     """Keys plus the mapped vendor columns of one statement, renamed to panel names.
 
-    A missing optional column becomes an all-NULL text column; raw text is kept as is and
-    coerced after the merge.
+    With ``coerce`` the amounts are parsed to double here, before the merge (parsing is per
+    cell, so doing it early changes nothing and keeps the plan small). A missing optional
+    column becomes an all-NULL column.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols = [F.col("symbol"), F.col("fiscal_year")]
     for m in metrics:
         if m["statement"] != statement:
             continue
         src = vendor_column(m["vendor_name"])
         if src in df.columns:
-            cols.append(F.col(src).alias(m["column_name"]))
+            if not coerce:
+                value = F.col(src)
+            elif isinstance(types[src], StringType):
+                value = parse_amount_sql(src)
+            else:
+                value = parse_amount(F.col(src), types[src])
+            cols.append(value.alias(m["column_name"]))
         elif m["required"]:
             raise MissingColumnsError([{
                 "table_name": STATEMENT_TABLES[statement], "vendor_name": m["vendor_name"],
                 "vendor_column": src, "column_name": m["column_name"], "required": True,
             }])
         else:
-            cols.append(F.lit(None).cast("string").alias(m["column_name"]))
+            cols.append(F.lit(None).cast("double" if coerce else "string").alias(m["column_name"]))
     return df.select(*cols)
 
 
@@ -96,9 +102,14 @@ def merge_statements(income: DataFrame, balance: DataFrame, cashflow: DataFrame)
 
 
 def attach_profiles(merged: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Left join of the company profile on symbol; companies without a profile keep NULLs."""
+    """Left join of the company profile on symbol; companies without a profile keep NULLs.
+
+    The market cap text is parsed with the amounts' number rule.
+    """
+    cap_type = profiles.schema["market_cap"].dataType
     prof = profiles.select(
-        "symbol", "name", "sector", "industry", "country", "market_cap", "currency"
+        "symbol", "name", "sector", "industry", "country",
+        parse_amount(F.col("market_cap"), cap_type).alias("market_cap"), "currency",
     )
     return merged.join(prof, "symbol", "left")
 
@@ -110,8 +121,8 @@ def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def null_count(columns: list[str]) -> Column:
-    """Number of NULLs among ``columns`` in a row."""
-    return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in columns])
+    """Number of NULLs among ``columns`` in a row (one SQL expression)."""
+    return F.expr(" + ".join(f"CAST({q(c)} IS NULL AS INT)" for c in columns))
 
 
 def with_null_count(df: DataFrame, columns: list[str] = NON_KEY, name: str = "null_count") -> DataFrame:
@@ -150,6 +161,4 @@ def mapped_statements(
 def merged_rows(tables: dict[str, DataFrame], profiles: DataFrame, metrics: list[dict]) -> DataFrame:
     """Statements merged, profiles attached and numbers coerced, before the sparse-row rule."""
     income, balance, cashflow = mapped_statements(tables, metrics)
-    merged = attach_profiles(merge_statements(income, balance, cashflow), profiles)
-    present = [a for a in AMOUNTS if a in merged.columns]
-    return coerce_numeric(merged, present + ["market_cap"])
+    return attach_profiles(merge_statements(income, balance, cashflow), profiles)

@@ -8,9 +8,14 @@ from finpanel.functions.numbers import safe_ratio
 from finpanel.schema import AMOUNTS, GROWTH_DEFS, RATIO_DEFS
 
 
+def ratio_columns() -> list:
+    """The twelve same-period ratios as columns; NULL when a side is NULL or the divisor zero."""
+    return [safe_ratio(num, den).alias(out) for out, num, den in RATIO_DEFS]
+
+
 def add_ratios(df: DataFrame) -> DataFrame:
     """The twelve same-period ratios; NULL when either side is NULL or the divisor is zero."""
-    return df.withColumns({out: safe_ratio(num, den) for out, num, den in RATIO_DEFS})
+    return df.select("*", *ratio_columns())
 
 
 def add_growth(
@@ -38,9 +43,9 @@ def add_growth(
         base[f"_base_{name}"] = (
             F.last(measure, ignorenulls=True).over(running) if fill_gaps else F.col(measure)
         )
-    staged = df.withColumns(base)
-    growth = {
-        name: F.try_divide(F.col(f"_base_{name}"), F.lag(f"_base_{name}").over(w)) - F.lit(1.0)
+    staged = df.select("*", *[c.alias(n) for n, c in base.items()])
+    growth = [
+        (F.try_divide(F.col(f"_base_{name}"), F.lag(f"_base_{name}").over(w)) - F.lit(1.0)).alias(name)
         for name, _ in defs
-    }
-    return staged.withColumns(growth).drop(*base.keys())
+    ]
+    return staged.select(*[F.col(c) for c in df.columns if c not in dict(defs)], *growth)

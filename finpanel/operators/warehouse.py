@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from finpanel.functions.numbers import to_decimal, whole_long
+from finpanel.functions.numbers import to_decimal_sql, whole_long, whole_long_sql
 from finpanel.schema import AMOUNTS, DIM_COLUMNS, EPS_TYPE, KPI_TYPE, KPIS, PROFILE_FIELDS
 
 
@@ -26,8 +26,8 @@ def companies_dim(panel: DataFrame) -> DataFrame:
 
 def typed_amount(name: str) -> F.Column:
     if name == "eps":
-        return to_decimal(F.col(name), *EPS_TYPE).alias(name)
-    return whole_long(F.col(name)).alias(name)
+        return to_decimal_sql(name, *EPS_TYPE).alias(name)
+    return whole_long_sql(name).alias(name)
 
 
 def financials_fact(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -44,7 +44,7 @@ def financials_fact(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("fiscal_year"),
         F.col("fiscal_year_int").cast("short").alias("fiscal_year_int"),
         *[typed_amount(a) for a in AMOUNTS],
-        *[to_decimal(F.col(k), *KPI_TYPE).alias(k) for k in KPIS],
+        *[to_decimal_sql(k, *KPI_TYPE).alias(k) for k in KPIS],
         *[F.col(c) for c in keep],
     ]
     return panel.select(*cols)

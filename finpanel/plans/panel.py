@@ -12,10 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from finpanel.operators.clean import (
-    add_year, drop_sparse_rows, merged_rows, round_doubles, sparse_condition, with_null_count,
-)
-from finpanel.operators.kpis import add_growth, add_ratios
+from finpanel.functions.rounding import round4_even, round4_even_sql
+from finpanel.operators.clean import drop_sparse_rows, merged_rows, sparse_condition, with_null_count
+from finpanel.operators.kpis import add_growth, ratio_columns
 from finpanel.schema import AMOUNTS, GROWTH_KPIS, NON_KEY, PANEL_COLUMNS, RATIO_KPIS
 from finpanel.sources.raw import metric_rows, read_raw_tables
 
@@ -64,26 +63,39 @@ def sparse_rows(inputs: PanelInputs, threshold: float = 0.6) -> DataFrame:
     )
 
 
+def kept_rows(inputs: PanelInputs, threshold: float = 0.6) -> DataFrame:
+    """Merged rows that pass the sparse-row rule, with the year and the twelve ratios."""
+    df = merged(inputs).filter(~sparse_condition(NON_KEY, threshold))
+    return df.select("*", F.year("fiscal_year").alias("fiscal_year_int"), *ratio_columns())
+
+
 def unrounded_panel(inputs: PanelInputs, threshold: float = 0.6, fill_gaps: bool = True) -> DataFrame:
     """Panel rows after the sparse-row rule with year, ratios and growth, not yet rounded."""
-    df = drop_sparse_rows(merged(inputs), NON_KEY, threshold)
-    df = add_year(df)
-    df = add_ratios(df)
-    return add_growth(df, fill_gaps=fill_gaps)
+    return add_growth(kept_rows(inputs, threshold), fill_gaps=fill_gaps)
+
+
+def rounded(columns: list[str], types: dict) -> list[F.Column]:
+    """Columns in order, doubles rounded half to even at four places."""
+    return [
+        round4_even_sql(c).alias(c) if types[c].typeName() == "double" else F.col(c)
+        for c in columns
+    ]
 
 
 def build_panel(inputs: PanelInputs, threshold: float = 0.6, fill_gaps: bool = True) -> DataFrame:
     """The 40-column panel, every double rounded half to even at four places."""
-    return round_doubles(unrounded_panel(inputs, threshold, fill_gaps)).select(*PANEL_COLUMNS)
+    df = unrounded_panel(inputs, threshold, fill_gaps)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*rounded(PANEL_COLUMNS, types))
 
 
 def ratio_view(inputs: PanelInputs) -> DataFrame:
     """The twelve ratios of every panel row, rounded as in the panel."""
-    df = add_ratios(add_year(drop_sparse_rows(merged(inputs))))
-    return round_doubles(df.select("symbol", "fiscal_year", *RATIO_KPIS))
+    df = kept_rows(inputs)
+    return df.select("symbol", "fiscal_year", *[round4_even(F.col(k)).alias(k) for k in RATIO_KPIS])
 
 
 def growth_view(inputs: PanelInputs, fill_gaps: bool = True) -> DataFrame:
     """Growth of revenue, net income and EPS of every panel row, rounded as in the panel."""
     df = add_growth(drop_sparse_rows(merged(inputs)), fill_gaps=fill_gaps)
-    return round_doubles(df.select("symbol", "fiscal_year", *GROWTH_KPIS))
+    return df.select("symbol", "fiscal_year", *[round4_even(F.col(g)).alias(g) for g in GROWTH_KPIS])

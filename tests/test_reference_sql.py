@@ -9,6 +9,7 @@ from finpanel.plans import panel_sql as P
 from finpanel.plans import reports_sql as R
 
 from compare import spark_vs_sql
+from conftest import data_root, duck_for
 
 # Jobs whose result is fully determined by the tables.
 EXACT = [
@@ -47,6 +48,13 @@ def test_job_matches_reference(spark, sf001, duck001, job, sql):
     spark_vs_sql(job(spark, sf001), duck001, sql, rel=1e-9)
 
 
+@pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
+def test_job_matches_reference_on_odd_rows(spark, job, sql):
+    """The same comparison on the small tables with NULLs, repeated rows and repeated keys."""
+    path = str(data_root() / "odd")
+    spark_vs_sql(job(spark, path), duck_for(path), sql, rel=1e-9)
+
+
 def test_financials_fact_matches_reference(spark, sf001, duck001):
     spark_vs_sql(jobs.financials_fact(spark, sf001), duck001, P.FINANCIALS_FACT_SQL, drop=("id",))
 
