@@ -62,12 +62,21 @@ def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows with the dimension's name and sector.
+    """Fact rows with the dimension's name and sector, materialised once.
 
-    Both come from the same panel rows, whose profile fields equal the dimension's, so the
-    fields are carried along instead of joining the dimension back.
+    Both fields come from the same panel rows, whose profile fields equal the dimension's,
+    so they are carried along instead of joining the dimension back. The reports use the
+    facts in several branches (latest keys, peer groups, histograms), so the facts are
+    checkpointed to the shared folder: the statement joins run once, not once per branch,
+    and a lost executor does not send the reports back to the raw tables.
     """
-    return warehouse.financials_fact(master_panel(spark, source_dir), keep=("name", "sector"))
+    facts = warehouse.financials_fact(master_panel(spark, source_dir), keep=("name", "sector"))
+    return storage.checkpoint(facts)
+
+
+def staged_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel materialised once in the shared folder, for jobs that read it repeatedly."""
+    return storage.checkpoint(master_panel(spark, source_dir))
 
 
 # Reports ----------------------------------------------------------------------------------
@@ -143,7 +152,7 @@ def sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated keys of the dimension and the fact table."""
-    panel = master_panel(spark, source_dir)
+    panel = staged_panel(spark, source_dir)
     return quality.key_audit(warehouse.companies_dim(panel), warehouse.financials_fact(panel))
 
 
@@ -154,7 +163,7 @@ def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values that break the warehouse's declared lengths, whole amounts or precision."""
-    return quality.domain_audit(master_panel(spark, source_dir))
+    return quality.domain_audit(staged_panel(spark, source_dir))
 
 
 def entity_history(spark: SparkSession, source_dir: str, symbol: str = "NA") -> DataFrame:
