@@ -167,8 +167,13 @@ def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def entity_history(spark: SparkSession, source_dir: str, symbol: str = "NA") -> DataFrame:
-    """One company's history with readable labels (default symbol: the text 'NA')."""
-    return quality.entity_history(enriched_facts(spark, source_dir), symbol)
+    """One company's history with readable labels (default symbol: the text 'NA').
+
+    Only that company's raw rows are read: the symbol filter goes to the table scans.
+    """
+    panel = panel_plan.build_panel(_inputs(spark, source_dir).for_symbols([symbol]))
+    facts = warehouse.financials_fact(panel, keep=("name", "sector"))
+    return quality.entity_history(facts, symbol)
 
 
 def statement_column_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,6 +43,21 @@ class PanelInputs:
     def read(cls, spark: SparkSession, source_dir: str) -> "PanelInputs":
         return cls.from_tables(read_raw_tables(spark, source_dir))
 
+    def for_symbols(self, symbols: list[str]) -> "PanelInputs":
+        """Inputs restricted to some companies.
+
+        Every panel step is keyed by symbol (joins, profile lookup, growth window), so the
+        panel of the restricted inputs is exactly those companies' rows of the full panel.
+        Filtering here lets the predicate reach the Parquet scans, which Spark cannot do
+        through the full outer joins on its own.
+        """
+        keep = F.col("symbol").isin(*symbols)
+        return PanelInputs(
+            statements={k: v.filter(keep) for k, v in self.statements.items()},
+            profiles=self.profiles.filter(keep),
+            metrics=self.metrics,
+        )
+
 
 def merged(inputs: PanelInputs) -> DataFrame:
     """Merged and coerced rows before the sparse-row rule, with every amount column present."""

@@ -76,12 +76,13 @@ def revenue_history(facts: DataFrame) -> DataFrame:
     Rows sharing a symbol and period are ordered by their amounts, so the running values are
     reproducible.
     """
-    ties = [F.col(a).asc_nulls_first() for a in AMOUNTS]
+    present = [a for a in AMOUNTS if a in facts.columns and a != "revenue"]
+    ties = [F.col(a).asc_nulls_first() for a in ["revenue"] + present]
     w = W.partitionBy("symbol").orderBy("fiscal_year_int", "fiscal_year", *ties)
     running = w.rowsBetween(W.unboundedPreceding, W.currentRow)
     rb = scaled_round(F.col("revenue"), 10 ** 9, 2)
     staged = facts.select(
-        "symbol", "name", "fiscal_year", "fiscal_year_int", "revenue_growth", *AMOUNTS,
+        "symbol", "name", "fiscal_year", "fiscal_year_int", "revenue_growth", "revenue", *present,
         F.sum(F.col("revenue").cast("decimal(38,0)")).over(running).alias("_cum"),
     )
     return staged.select(

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from finpanel.schema import PANEL_DDL
 
 # Text must round-trip exactly: fields are quoted where needed with quotes doubled inside,
-# a NULL is an empty unquoted field and empty text is a quoted "" (so the two stay apart),
-# and surrounding white space is kept.
+# a NULL is an empty unquoted field and empty text is a quoted "", and surrounding white
+# space is kept. On reading, only an unquoted empty field stands for NULL: the reader maps
+# it to a NUL character first, which no text field consists of.
 COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -22,13 +22,14 @@ COMMON = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with one header row, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**COMMON).option("emptyValue", '""').csv(path)
+    df.write.mode("overwrite").options(**COMMON).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str = PANEL_DDL) -> DataFrame:
     """Read CSV written by ``write_csv`` with an explicit schema (no inference)."""
     return (
         spark.read.schema(schema).options(**COMMON)
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
