@@ -422,3 +422,9 @@ def panel_schema_drift_union(spark: SparkSession, source_dir: str) -> DataFrame:
         for kind, table in STATEMENT_TABLES.items()
     ]
     return extras.union_batches(batches)
+
+
+def fetch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing delay of payloads per kind, with the rows landing over an hour late."""
+    payloads, _ = _payload_inputs(spark, source_dir)
+    return pl.fetch_latency(payloads)

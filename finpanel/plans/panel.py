@@ -114,3 +114,35 @@ def growth_view(inputs: PanelInputs, fill_gaps: bool = True) -> DataFrame:
     """Growth of revenue, net income and EPS of every panel row, rounded as in the panel."""
     df = add_growth(drop_sparse_rows(merged(inputs)), fill_gaps=fill_gaps)
     return df.select("symbol", "fiscal_year", *[round4_even(F.col(g)).alias(g) for g in GROWTH_KPIS])
+
+
+@dataclass
+class PanelBuildReport:
+    """What a panel build wrote: counts, years and the three validation tables."""
+
+    rows: int
+    companies: int
+    years: list[int]
+    dropped_rows: int
+    null_profile: DataFrame
+    sanity_checks: DataFrame
+
+
+def write_panel(inputs: PanelInputs, path: str, threshold: float = 0.6) -> PanelBuildReport:
+    """Build the panel, write it to ``path`` (replacing earlier output) and validate it.
+
+    Validation reads the written panel, so it is a second, cheap pass over a small table
+    instead of a second run of the statement joins. Checks report and never stop the job.
+    """
+    from finpanel.operators import quality
+
+    spark = inputs.profiles.sparkSession
+    build_panel(inputs, threshold).write.mode("overwrite").parquet(path)
+    panel = spark.read.parquet(path)
+    summary = quality.panel_summary(panel).first()
+    dropped = sparse_rows(inputs, threshold).count()
+    return PanelBuildReport(
+        rows=summary["rows"], companies=summary["companies"], years=list(summary["years"]),
+        dropped_rows=dropped, null_profile=quality.null_profile(panel),
+        sanity_checks=quality.sanity_checks(panel),
+    )

@@ -74,10 +74,16 @@ def panel_stage(spark: SparkSession, metric_map: DataFrame, root: str) -> None:
     tables = {t: read_group(spark, root, RAW_GROUP, t) for t in STATEMENT_TABLES.values()}
     tables["company_profiles"] = read_group(spark, root, RAW_GROUP, "company_profiles")
     tables["metric_map"] = metric_map
-    panel = panel_plan.build_panel(panel_plan.PanelInputs.from_tables(tables))
+    inputs = panel_plan.PanelInputs.from_tables(tables)
     version = storage.new_version()
-    panel.write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "master_panel"))
-    storage.commit_group(spark, root, PANEL_GROUP, version, ["master_panel"])
+    report = panel_plan.write_panel(inputs, _group_path(root, PANEL_GROUP, version, "master_panel"))
+    report.null_profile.write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "null_profile"))
+    report.sanity_checks.write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "sanity_checks"))
+    spark.createDataFrame(
+        [(report.rows, report.companies, report.years, report.dropped_rows)],
+        "rows long, companies long, years array<int>, dropped_rows long",
+    ).write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "panel_summary"))
+    storage.commit_group(spark, root, PANEL_GROUP, version, ["master_panel", "null_profile", "sanity_checks", "panel_summary"])
 
 
 def end_to_end_refresh(

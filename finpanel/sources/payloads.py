@@ -236,3 +236,18 @@ def upsert_items(current: DataFrame | None, items: DataFrame) -> DataFrame:
     return merged.groupBy("symbol", "statement", "fiscal_year", "metric").agg(win.alias("_w")).select(
         "symbol", "statement", "fiscal_year", "metric", "_w.value", "_w.fetch_id", "_w.fetched_at"
     )
+
+
+def fetch_latency(payloads: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Landing delay per payload kind: rows, mean and greatest delay, rows later than a bound.
+
+    The delay of a row is landed_at minus fetched_at in seconds; every landed row counts,
+    redelivered copies included, since each one went through the landing path.
+    """
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1e6)
+    return payloads.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(delay).alias("mean_delay_sec"),
+        F.max(delay).alias("max_delay_sec"),
+        F.count_if(delay > late_seconds).alias("late_rows"),
+    )

@@ -82,3 +82,10 @@ stats AS (
 SELECT u.symbol, k.kind, coalesce(s.fetches, 0) AS fetches, s.last_status
 FROM universe u CROSS JOIN kinds k LEFT JOIN stats s ON s.symbol = u.symbol AND s.kind = k.kind
 WHERE NOT coalesce(s.has_usable, false)"""
+
+FETCH_LATENCY_SQL = """
+SELECT kind, count(*) AS rows,
+       avg((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) AS mean_delay_sec,
+       max((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) AS max_delay_sec,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 > 3600) AS late_rows
+FROM statement_payloads GROUP BY kind"""

@@ -17,6 +17,7 @@ CASES = [
     (jobs.collect_counts, Q.COLLECT_COUNTS_SQL),
     (jobs.restated_values, Q.RESTATED_VALUES_SQL),
     (jobs.universe_fetch_gaps, Q.UNIVERSE_FETCH_GAPS_SQL),
+    (jobs.fetch_latency, Q.FETCH_LATENCY_SQL),
 ]
 
 
