@@ -26,11 +26,20 @@ def _inputs(spark: SparkSession, source_dir: str) -> panel_plan.PanelInputs:
     return panel_plan.PanelInputs.read(spark, source_dir)
 
 
-def master_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned 40-column company-by-period panel with 15 KPIs."""
+def panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned 40-column company-by-period panel with 15 KPIs (lazy, not written)."""
     return panel_plan.build_panel(_inputs(spark, source_dir))
 
 
+def master_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, write and validate the panel; returns the written panel.
+
+    Beside the panel the run writes its summary (rows, companies, years, dropped rows), the
+    NULL profile and the sanity checks.
+    """
+    return refresh.publish_panel(_inputs(spark, source_dir), run_dir(spark, "master_panel"))
+
+
 def kpi_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve same-period KPI ratios of every panel row."""
     return panel_plan.ratio_view(_inputs(spark, source_dir))
@@ -53,12 +62,12 @@ def sparse_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def companies_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company dimension: one row per symbol surviving in the panel."""
-    return warehouse.companies_dim(master_panel(spark, source_dir))
+    return warehouse.companies_dim(panel(spark, source_dir))
 
 
 def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 35-column fact table with storage types and a row key."""
-    return warehouse.financials_fact(master_panel(spark, source_dir))
+    return warehouse.financials_fact(panel(spark, source_dir))
 
 
 def enriched_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,20 +79,22 @@ def enriched_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpointed to the shared folder: the statement joins run once, not once per branch,
     and a lost executor does not send the reports back to the raw tables.
     """
-    facts = warehouse.financials_fact(master_panel(spark, source_dir), keep=("name", "sector"))
+    facts = warehouse.financials_fact(panel(spark, source_dir), keep=("name", "sector"))
     return storage.checkpoint(facts)
 
 
 def staged_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The panel materialised once in the shared folder, for jobs that read it repeatedly."""
-    return storage.checkpoint(master_panel(spark, source_dir))
+    return storage.checkpoint(panel(spark, source_dir))
 
 
 # Reports ----------------------------------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest-period snapshot of every company."""
-    return reports.latest_snapshot(enriched_facts(spark, source_dir))
+    """Latest-period snapshot of every company, also published as view v_latest_snapshot."""
+    snapshot = reports.latest_snapshot(enriched_facts(spark, source_dir))
+    snapshot.createOrReplaceTempView("v_latest_snapshot")
+    return snapshot
 
 
 def sector_profitability_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,17 +148,17 @@ def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame
 
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct companies and the sorted years of the panel."""
-    return quality.panel_summary(master_panel(spark, source_dir))
+    return quality.panel_summary(panel(spark, source_dir))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Numeric panel columns with more than ten percent NULLs, worst first."""
-    return quality.null_profile(master_panel(spark, source_dir))
+    return quality.null_profile(panel(spark, source_dir))
 
 
 def sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each of the three sanity rules."""
-    return quality.sanity_checks(master_panel(spark, source_dir))
+    return quality.sanity_checks(panel(spark, source_dir))
 
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +169,7 @@ def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel companies without a company profile."""
-    return quality.orphan_audit(master_panel(spark, source_dir), read_table(spark, source_dir, "company_profiles"))
+    return quality.orphan_audit(panel(spark, source_dir), read_table(spark, source_dir, "company_profiles"))
 
 
 def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +201,7 @@ def unmatched_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per company: year span, period count and missing years in the panel."""
-    return quality.panel_coverage(master_panel(spark, source_dir))
+    return quality.panel_coverage(panel(spark, source_dir))
 
 
 def unparsed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,20 +222,34 @@ def _payload_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Da
     )
 
 
+def _collected(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Run the collection stage into a fresh folder and read back one of its tables.
+
+    The stage writes the rejects, the long statement rows, the three wide statement tables
+    and the profiles together.
+    """
+    root = run_dir(spark, "collect")
+    refresh.collect_stage(*_payload_inputs(spark, source_dir), root)
+    return refresh.read_group(spark, root, refresh.RAW_GROUP, table)
+
+
 def collect_statements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long statement rows from the latest usable fetch per universe symbol and kind."""
-    return pl.collect_statements(*_payload_inputs(spark, source_dir))
+    """Long statement rows from the latest usable fetch per universe symbol and kind.
+
+    Writes the wide income, balance and cash-flow tables, the profiles and the rejects.
+    """
+    return _collected(spark, source_dir, "statements_long")
 
 
 def collect_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One company profile per universe symbol from its latest usable info fetch."""
-    return pl.collect_profiles(*_payload_inputs(spark, source_dir))
+    return _collected(spark, source_dir, "company_profiles")
 
 
 def ingest_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed payload rows that yield no data, with the first reason."""
-    payloads, universe = _payload_inputs(spark, source_dir)
-    return pl.rejects(pl.classify(payloads, universe))
+    """Landed payload rows that yield no data, with the first reason, written beside the
+    collected tables."""
+    return _collected(spark, source_dir, "ingest_rejects")
 
 
 def collect_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +352,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def _staged_panel(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """The panel written once to ``root`` and read back, so later stages reuse it."""
     path = f"{root}/staged_panel"
-    master_panel(spark, source_dir).write.mode("overwrite").parquet(path)
+    panel(spark, source_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -373,7 +398,7 @@ def incremental_panel_refresh(spark: SparkSession, source_dir: str, batches: int
 def panel_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The panel written as CSV with a header and read back with declared types."""
     path = f"{run_dir(spark, 'panel_csv')}/panel_csv"
-    csv.write_csv(master_panel(spark, source_dir), path)
+    csv.write_csv(panel(spark, source_dir), path)
     return csv.read_csv(spark, path)
 
 

@@ -74,7 +74,16 @@ def panel_stage(spark: SparkSession, metric_map: DataFrame, root: str) -> None:
     tables = {t: read_group(spark, root, RAW_GROUP, t) for t in STATEMENT_TABLES.values()}
     tables["company_profiles"] = read_group(spark, root, RAW_GROUP, "company_profiles")
     tables["metric_map"] = metric_map
-    inputs = panel_plan.PanelInputs.from_tables(tables)
+    publish_panel(panel_plan.PanelInputs.from_tables(tables), root)
+
+
+def publish_panel(inputs: panel_plan.PanelInputs, root: str) -> DataFrame:
+    """Write the panel with its summary, NULL profile and sanity checks; return the panel.
+
+    The panel replaces any earlier one under ``root`` in one pointer switch, together with
+    its validation tables.
+    """
+    spark = inputs.profiles.sparkSession
     version = storage.new_version()
     report = panel_plan.write_panel(inputs, _group_path(root, PANEL_GROUP, version, "master_panel"))
     report.null_profile.write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "null_profile"))
@@ -84,6 +93,7 @@ def panel_stage(spark: SparkSession, metric_map: DataFrame, root: str) -> None:
         "rows long, companies long, years array<int>, dropped_rows long",
     ).write.mode("overwrite").parquet(_group_path(root, PANEL_GROUP, version, "panel_summary"))
     storage.commit_group(spark, root, PANEL_GROUP, version, ["master_panel", "null_profile", "sanity_checks", "panel_summary"])
+    return spark.read.parquet(_group_path(root, PANEL_GROUP, version, "master_panel"))
 
 
 def end_to_end_refresh(
