@@ -8,20 +8,30 @@ file, so readers see either the old or the new version, never a partial one.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir``.
+
+    A cluster must name one (it has to be reachable from every executor). Only a local-mode
+    session without the setting gets a fresh temporary folder, as a test run would.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            return sc_dir
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return d
+    if d:
+        return d
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
+    if sc_dir:
+        return sc_dir
+    if sc.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(local)
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
