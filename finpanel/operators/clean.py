@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 from finpanel.functions.numbers import parse_amount, parse_amount_sql, q
 from finpanel.functions.rounding import round4_even
-from finpanel.schema import AMOUNTS, NON_KEY, STATEMENTS, STATEMENT_TABLES, vendor_column
+from finpanel.schema import NON_KEY, STATEMENTS, STATEMENT_TABLES, vendor_column
 
 KEYS = ["symbol", "fiscal_year"]
 

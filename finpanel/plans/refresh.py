@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from finpanel.operators import warehouse
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import publish
-from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS, vendor_column
+from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS
 from finpanel.sources import payloads as pl
 from finpanel.sources import storage
 from finpanel.sources.raw import metric_rows
@@ -238,9 +238,6 @@ def read_incremental(spark: SparkSession, root: str, name: str = "master_panel")
     return spark.read.parquet(_group_path(root, INCREMENTAL_GROUP, meta["version"], name))
 
 
-def vendor_columns(names: list[str]) -> list[str]:
-    return [vendor_column(n) for n in names]
-
 
 UPSERT_GROUP = "statement_items"
 
