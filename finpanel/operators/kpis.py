@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from finpanel.functions.numbers import safe_ratio
+from finpanel.operators.sequence import ordered_scan
 from finpanel.schema import AMOUNTS, GROWTH_DEFS, RATIO_DEFS
 
 
@@ -33,19 +34,23 @@ def add_growth(
     first row and when the base is NULL or zero. A negative base is not sign-corrected.
     The comparison is with the previous row even across a missing year. Rows sharing an
     entity and period are ordered by ``tie_breakers`` (ascending, NULLs first), so the
-    result does not depend on how rows reach the window.
+    result does not depend on how rows reach the scan.
+
+    The running values come from ``ordered_scan``, which spreads an entity with very many
+    rows over several tasks instead of one window partition.
     """
     ties = [F.col(c).asc_nulls_first() for c in tie_breakers if c in df.columns]
-    w = W.partitionBy(entity).orderBy(F.col(order), *ties)
-    running = w.rowsBetween(W.unboundedPreceding, W.currentRow)
-    base = {}
-    for name, measure in defs:
-        base[f"_base_{name}"] = (
-            F.last(measure, ignorenulls=True).over(running) if fill_gaps else F.col(measure)
-        )
-    staged = df.select("*", *[c.alias(n) for n, c in base.items()])
+    sort = [F.col(order).asc(), *ties]
+    if fill_gaps:
+        fills = {f"_base_{g}": m for g, m in defs}
+        lags = {f"_prev_{g}": f"_base_{g}" for g, _ in defs}
+        base = {g: F.col(f"_base_{g}") for g, _ in defs}
+    else:
+        fills = {}
+        lags = {f"_prev_{g}": m for g, m in defs}
+        base = {g: F.col(m) for g, m in defs}
+    scanned = ordered_scan(df, entity, sort, fills=fills, lags=lags)
     growth = [
-        (F.try_divide(F.col(f"_base_{name}"), F.lag(f"_base_{name}").over(w)) - F.lit(1.0)).alias(name)
-        for name, _ in defs
+        (F.try_divide(base[g], F.col(f"_prev_{g}")) - F.lit(1.0)).alias(g) for g, _ in defs
     ]
-    return staged.select(*[F.col(c) for c in df.columns if c not in dict(defs)], *growth)
+    return scanned.select(*[F.col(c) for c in df.columns if c not in dict(defs)], *growth)

@@ -14,6 +14,7 @@ from finpanel.operators.joins import null_safe_join
 from finpanel.operators.latest import latest_rows
 from finpanel.operators.peers import band, mean_round, peer_sums, relative_round
 from finpanel.operators.ranking import ntile_buckets, rank_within
+from finpanel.operators.sequence import ordered_scan
 from finpanel.schema import AMOUNTS
 
 HEALTH_WEIGHTS = [  # KPI and weight in hundredths; the weights sum to 100
@@ -74,23 +75,25 @@ def revenue_history(facts: DataFrame) -> DataFrame:
     """Revenue per company over all periods with stored growth, running total and prior value.
 
     Rows sharing a symbol and period are ordered by their amounts, so the running values are
-    reproducible.
+    reproducible. The running total and prior value come from ``ordered_scan``, which keeps
+    a company with very many rows from landing in a single task.
     """
     present = [a for a in AMOUNTS if a in facts.columns and a != "revenue"]
-    ties = [F.col(a).asc_nulls_first() for a in ["revenue"] + present]
-    w = W.partitionBy("symbol").orderBy("fiscal_year_int", "fiscal_year", *ties)
-    running = w.rowsBetween(W.unboundedPreceding, W.currentRow)
-    rb = scaled_round(F.col("revenue"), 10 ** 9, 2)
+    order = [F.col("fiscal_year_int").asc(), F.col("fiscal_year").asc()] + [
+        F.col(a).asc_nulls_first() for a in ["revenue"] + present
+    ]
     staged = facts.select(
         "symbol", "name", "fiscal_year", "fiscal_year_int", "revenue_growth", "revenue", *present,
-        F.sum(F.col("revenue").cast("decimal(38,0)")).over(running).alias("_cum"),
+        scaled_round(F.col("revenue"), 10 ** 9, 2).alias("_rb"),
+        F.col("revenue").cast("decimal(38,0)").alias("_rev"),
     )
-    return staged.select(
+    scanned = ordered_scan(staged, "symbol", order, lags={"_prior": "_rb"}, sums={"_cum": "_rev"})
+    return scanned.select(
         "symbol", "name", _year(),
-        rb.alias("revenue_b"),
+        F.col("_rb").alias("revenue_b"),
         _pct("revenue_growth").alias("yoy_growth_pct"),
         scaled_round(F.col("_cum"), 10 ** 9, 2).alias("cumulative_revenue_b"),
-        F.lag(rb).over(w).alias("prior_year_revenue_b"),
+        F.col("_prior").alias("prior_year_revenue_b"),
     )
 
 
