@@ -88,8 +88,9 @@ def warehouse_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Published facts joined to the dimension, materialised once for the many report branches."""
     companies, financials = read_warehouse(spark, root)
-    return warehouse.with_profile(financials, companies)
+    return storage.checkpoint(warehouse.with_profile(financials, companies))
 
 
 def _publish_group(spark: SparkSession, root: str, group: str, frames: dict[str, DataFrame], label: str) -> DataFrame:

@@ -92,3 +92,16 @@ def test_incremental_refresh_equals_full_build(spark, sf0001):
     assert_same_rows(_rows(inc_panel), _rows(full_panel), PANEL_COLUMNS, rel=1e-12)
     fin = refresh.read_incremental(spark, inc_root, "financials")
     assert fin.select("id").distinct().count() == fin.count() == full_panel.count()
+
+
+def test_dashboard_refresh_for_one_year(spark, sf0001):
+    root = _fresh_dir()
+    publish.load_warehouse(jobs.panel(spark, sf0001), root)
+    latest = {r["dataset_name"]: r["rows"] for r in publish.dashboard_refresh(spark, root).collect()}
+    year = {r["dataset_name"]: r["rows"] for r in publish.dashboard_refresh(spark, root, year=2023).collect()}
+    assert latest.keys() == year.keys() and len(latest) == 14
+    facts_2023 = publish.read_warehouse(spark, root)[1].filter("fiscal_year_int = 2023").count()
+    assert year["dash_revenue_vs_margin"] == facts_2023
+    assert year["dash_margin_comparison"] == 3 * facts_2023
+    snapshot = publish.read_dataset(spark, root, publish.DASHBOARD_GROUP, "latest_snapshot")
+    assert set(r["year"] for r in snapshot.collect()) == {2023}
