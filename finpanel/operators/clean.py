@@ -97,8 +97,17 @@ def merge_statements(income: DataFrame, balance: DataFrame, cashflow: DataFrame)
     """Full outer equi-join of the three statements on the exact (symbol, fiscal_year).
 
     Dates one day apart stay separate rows, and a key repeated in a table multiplies rows.
+    Planned as the distinct keys of all three tables left-joined to each statement in turn:
+    the result is the same as chained full outer joins (every key, and for each key the
+    product of its rows in each table, a missing table giving one NULL row), but the keys'
+    partitioning carries through all three joins, so each statement is shuffled once and the
+    joined rows are never shuffled again.
     """
-    return income.join(balance, KEYS, "full").join(cashflow, KEYS, "full")
+    keys = (
+        income.select(*KEYS).unionByName(balance.select(*KEYS)).unionByName(cashflow.select(*KEYS))
+        .distinct()
+    )
+    return keys.join(income, KEYS, "left").join(balance, KEYS, "left").join(cashflow, KEYS, "left")
 
 
 def attach_profiles(merged: DataFrame, profiles: DataFrame) -> DataFrame:
