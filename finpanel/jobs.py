@@ -453,3 +453,8 @@ def fetch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing delay of payloads per kind, with the rows landing over an hour late."""
     payloads, _ = _payload_inputs(spark, source_dir)
     return pl.fetch_latency(payloads)
+
+
+def kpi_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of facts with each KPI present, per sector and year."""
+    return quality.kpi_completeness(enriched_facts(spark, source_dir))

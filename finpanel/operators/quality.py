@@ -203,3 +203,22 @@ def entity_history(facts: DataFrame, symbol: str = "NA") -> DataFrame:
         money_label(F.col("revenue")).alias("revenue_label"),
         percent_label(F.col("net_margin")).alias("margin_label"),
     )
+
+
+def kpi_completeness(facts: DataFrame, kpis: list[str] = KPIS) -> DataFrame:
+    """Share of facts with each KPI present, per sector (NULL a group) and year, long form.
+
+    Shows where ratios are missing because inputs were absent or divisors zero (banks
+    without current items, first periods without growth), so readers of the peer means
+    know how many companies stand behind them.
+    """
+    longf = facts.select(
+        "sector", "fiscal_year_int", *[F.col(k).cast("double").alias(k) for k in kpis]
+    ).unpivot(["sector", "fiscal_year_int"], kpis, "kpi", "value")
+    g = longf.groupBy("sector", "fiscal_year_int", "kpi").agg(
+        F.count(F.lit(1)).alias("facts"), F.count("value").alias("present")
+    )
+    return g.select(
+        "sector", F.col("fiscal_year_int").cast("int").alias("year"), "kpi", "facts", "present",
+        (F.col("present") / F.col("facts")).alias("share"),
+    )

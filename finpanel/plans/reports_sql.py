@@ -6,7 +6,7 @@ exact, since DuckDB turns decimal division and decimal means into DOUBLE.
 
 from __future__ import annotations
 
-from finpanel.plans.panel_sql import FACTS_CTE, TIES
+from finpanel.plans.panel_sql import FACTS_CTE, KPIS, TIES
 
 
 def units(c: str) -> str:
@@ -163,3 +163,10 @@ s AS (SELECT sector, avg(debt_to_equity)::DOUBLE AS sector_mean_dte FROM facts W
 SELECT symbol, fiscal_year, f.sector, debt_to_equity::DOUBLE AS debt_to_equity, sector_mean_dte,
        debt_to_equity::DOUBLE / NULLIF(sector_mean_dte, 0) AS relative_leverage
 FROM facts f JOIN s ON f.sector = s.sector"""
+
+KPI_COMPLETENESS_SQL = "WITH " + FACTS_CTE + ",\nl AS (" + " UNION ALL ".join(
+    f"SELECT sector, fiscal_year_int, '{k}' AS kpi, {k} AS value FROM facts" for k in KPIS
+) + """)
+SELECT sector, fiscal_year_int::INT AS year, kpi, count(*) AS facts, count(value) AS present,
+       count(value) / count(*) AS share
+FROM l GROUP BY sector, fiscal_year_int, kpi"""

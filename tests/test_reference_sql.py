@@ -40,6 +40,7 @@ EXACT = [
     (jobs.dash_growth_consistency_sector, R.DASH_GROWTH_CONSISTENCY_SECTOR_SQL),
     (jobs.dash_growth_consistency_company, R.DASH_GROWTH_CONSISTENCY_COMPANY_SQL),
     (jobs.leverage_vs_sector, R.LEVERAGE_VS_SECTOR_SQL),
+    (jobs.kpi_completeness, R.KPI_COMPLETENESS_SQL),
 ]
 
 
