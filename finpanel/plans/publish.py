@@ -115,7 +115,7 @@ def reports_run(spark: SparkSession, root: str) -> DataFrame:
     facts = published_facts(spark, root)
     frames = {name: fn(facts) for name, fn in reports.REPORTS.items()}
     out = _publish_group(spark, root, REPORTS_GROUP, frames, "report_name")
-    reports.latest_snapshot(facts).createOrReplaceTempView("v_latest_snapshot")
+    register_views(spark, root)
     return out
 
 
@@ -129,3 +129,20 @@ def dashboard_refresh(spark: SparkSession, root: str, year: int | None = None) -
 def read_dataset(spark: SparkSession, root: str, group: str, name: str) -> DataFrame:
     """One table of the current version of a published group."""
     return storage.read_group_table(spark, root, group, name)
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the published warehouse for SQL: ``companies``, ``financials`` and
+    ``v_latest_snapshot`` as temporary views of this session.
+
+    SQL written against the warehouse tables (joins on symbol, latest-year subqueries,
+    grouped means) then runs on Spark unchanged in form, and Catalyst plans it like the
+    DataFrame jobs.
+    """
+    companies, financials = read_warehouse(spark, root)
+    companies.createOrReplaceTempView("companies")
+    financials.createOrReplaceTempView("financials")
+    reports.latest_snapshot(warehouse.with_profile(financials, companies)).createOrReplaceTempView(
+        "v_latest_snapshot"
+    )
+    return ["companies", "financials", "v_latest_snapshot"]

@@ -105,3 +105,17 @@ def test_dashboard_refresh_for_one_year(spark, sf0001):
     assert year["dash_margin_comparison"] == 3 * facts_2023
     snapshot = publish.read_dataset(spark, root, publish.DASHBOARD_GROUP, "latest_snapshot")
     assert set(r["year"] for r in snapshot.collect()) == {2023}
+
+
+def test_views_answer_sql(spark, sf0001):
+    root = _fresh_dir()
+    panel = jobs.panel(spark, sf0001)
+    publish.load_warehouse(panel, root)
+    assert publish.register_views(spark, root) == ["companies", "financials", "v_latest_snapshot"]
+    latest_sql = spark.sql("""
+        SELECT f.symbol, f.fiscal_year FROM financials f JOIN companies c USING (symbol)
+        WHERE f.fiscal_year_int = (SELECT max(g.fiscal_year_int) FROM financials g WHERE g.symbol = f.symbol)
+    """)
+    assert latest_sql.count() == spark.table("v_latest_snapshot").count()
+    by_sector = spark.sql("SELECT sector, count(DISTINCT symbol) AS n FROM companies GROUP BY sector")
+    assert by_sector.agg({"n": "sum"}).first()[0] == spark.table("companies").count()
