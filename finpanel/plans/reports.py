@@ -88,7 +88,7 @@ def revenue_history(facts: DataFrame) -> DataFrame:
         F.col("revenue").cast("decimal(38,0)").alias("_rev"),
     )
     scanned = ordered_scan(staged, "symbol", order, lags={"_prior": "_rb"}, sums={"_cum": "_rev"})
-    return scanned.select(
+    return scanned.orderBy(F.col("symbol"), *order).select(
         "symbol", "name", _year(),
         F.col("_rb").alias("revenue_b"),
         _pct("revenue_growth").alias("yoy_growth_pct"),
