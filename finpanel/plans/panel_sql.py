@@ -197,3 +197,50 @@ WITH k AS (
 f AS (SELECT symbol, fiscal_year, bool_or(t = 0) AS in_income, bool_or(t = 1) AS in_balance,
              bool_or(t = 2) AS in_cashflow FROM k GROUP BY symbol, fiscal_year)
 SELECT * FROM f WHERE NOT (in_income AND in_balance AND in_cashflow)"""
+
+KEY_AUDIT_SQL = "WITH " + panel_cte() + """
+SELECT 'companies' AS table_name, symbol, NULL::DATE AS fiscal_year, count(*) AS occurrences
+FROM (SELECT DISTINCT symbol FROM panel) d GROUP BY symbol HAVING symbol IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'financials', symbol, fiscal_year, count(*) FROM panel GROUP BY symbol, fiscal_year
+HAVING symbol IS NULL OR fiscal_year IS NULL OR count(*) > 1"""
+
+_TEXT_LIMITS = [("symbol", 10), ("name", 100), ("sector", 100), ("industry", 150), ("country", 50), ("currency", 10)]
+
+
+def _whole_fails(c: str) -> str:
+    return (f"({c} IS NOT NULL AND NOT ({c} = floor({c}) AND {c} >= -9.2233720368547758e18 "
+            f"AND {c} < 9.2233720368547758e18))")
+
+
+DOMAIN_AUDIT_SQL = "WITH " + panel_cte() + """,
+dim AS (SELECT symbol, any_value(name) AS name, any_value(sector) AS sector, any_value(industry) AS industry,
+               any_value(country) AS country, any_value(currency) AS currency, any_value(market_cap) AS market_cap
+        FROM panel GROUP BY symbol),
+fails AS (""" + " UNION ALL ".join(
+    [f"SELECT 'companies' AS table_name, symbol, NULL::DATE AS fiscal_year, '{c}' AS column_name, 'length' AS rule "
+     f"FROM dim WHERE length({c}) > {n}" for c, n in _TEXT_LIMITS]
+    + [f"SELECT 'companies', symbol, NULL::DATE, 'market_cap', 'whole' FROM dim WHERE {_whole_fails('market_cap')}"]
+    + ["SELECT 'financials', symbol, fiscal_year, 'symbol', 'length' FROM panel WHERE length(symbol) > 10"]
+    + [f"SELECT 'financials', symbol, fiscal_year, '{a}', 'whole' FROM panel WHERE {_whole_fails(a)}"
+       for a in AMOUNTS if a != "eps"]
+    + ["SELECT 'financials', symbol, fiscal_year, 'eps', 'precision' FROM panel WHERE abs(eps) >= 1e8"]
+    + [f"SELECT 'financials', symbol, fiscal_year, '{k}', 'precision' FROM panel WHERE abs({k}) >= 1e4" for k in KPIS]
+) + ")\nSELECT * FROM fails"
+
+_UNPARSED = [("income_statements", INCOME), ("balance_sheets", BALANCE), ("cash_flows", CASHFLOW)]
+_VENDOR_NAMES = {
+    "total_revenue": "Total Revenue", "net_income": "Net Income", "operating_income": "Operating Income",
+    "gross_profit": "Gross Profit", "basic_eps": "Basic EPS", "ebitda": "EBITDA", "total_assets": "Total Assets",
+    "total_liabilities_net_minority_interest": "Total Liabilities Net Minority Interest",
+    "stockholders_equity": "Stockholders Equity", "current_assets": "Current Assets",
+    "current_liabilities": "Current Liabilities", "long_term_debt": "Long Term Debt",
+    "cash_and_cash_equivalents": "Cash And Cash Equivalents", "operating_cash_flow": "Operating Cash Flow",
+    "free_cash_flow": "Free Cash Flow", "capital_expenditure": "Capital Expenditure",
+}
+
+UNPARSED_AMOUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, symbol, fiscal_year, '{_VENDOR_NAMES[src]}' AS vendor_name, {src} AS raw_text "
+    f"FROM {t} WHERE {src} IS NOT NULL AND NOT regexp_matches({src}, '{NUMBER_RE}')"
+    for t, cols in _UNPARSED for _, src in cols
+)

@@ -170,3 +170,41 @@ KPI_COMPLETENESS_SQL = "WITH " + FACTS_CTE + ",\nl AS (" + " UNION ALL ".join(
 SELECT sector, fiscal_year_int::INT AS year, kpi, count(*) AS facts, count(value) AS present,
        count(value) / count(*) AS share
 FROM l GROUP BY sector, fiscal_year_int, kpi"""
+
+_HEALTH_SCORED = "WITH " + FACTS_CTE + f""",
+b AS (SELECT *, {_buckets('LAST')} FROM latest),
+hs AS (SELECT *, {ratio_round(' + '.join(f'{w} * b_{m}' for m, w in HEALTH_METRICS), '4', 1)} AS health_score FROM b)"""
+
+DASH_HEALTH_RANK_SQL = _HEALTH_SCORED + """
+SELECT symbol, fiscal_year_int::INT AS year, health_score, (rank() OVER (ORDER BY health_score DESC))::INT AS rank FROM hs"""
+
+DASH_RISK_SUMMARY_SQL = _HEALTH_SCORED + PEERS_CTE + f"""
+SELECT symbol, name, hs.sector, fiscal_year_int::INT AS year, {FLAG_COLUMNS},
+       round(current_ratio, 2)::DOUBLE AS current_ratio, health_score
+FROM hs JOIN peers USING (sector, fiscal_year_int)"""
+
+DASH_LEVERAGE_STATUS_SQL = "WITH " + FACTS_CTE + PEERS_CTE + f""",
+f AS (SELECT symbol, fiscal_year_int::INT AS year, {FLAG_COLUMNS}
+      FROM latest l JOIN peers USING (sector, fiscal_year_int))
+SELECT symbol, year, debt_to_equity,
+       CASE debt_flag WHEN 'High Risk' THEN 'red' WHEN 'Elevated' THEN 'amber' ELSE 'green' END AS status FROM f"""
+
+DASH_SECTOR_GROWTH_TREND_SQL = "WITH " + FACTS_CTE + f"""
+SELECT sector, fiscal_year_int::INT AS year, {_mean('revenue_growth', 100)} AS avg_revenue_growth_pct
+FROM facts GROUP BY sector, fiscal_year_int"""
+
+PEER_RELATIVE_KPIS_SQL = "WITH " + FACTS_CTE + ",\nl AS (" + " UNION ALL ".join(
+    f"SELECT symbol, fiscal_year, sector, fiscal_year_int, '{k}' AS kpi, {k}::DOUBLE AS value FROM facts WHERE sector IS NOT NULL"
+    for k in KPIS
+) + """),
+p AS (SELECT sector, fiscal_year_int, kpi, avg(value) AS peer_mean, count(value) AS peer_count FROM l GROUP BY ALL)
+SELECT symbol, fiscal_year, sector, kpi, value, peer_mean, peer_count, value - peer_mean AS gap
+FROM l JOIN p USING (sector, fiscal_year_int, kpi)"""
+
+ENTITY_HISTORY_SQL = "WITH " + FACTS_CTE + f"""
+SELECT symbol, name, fiscal_year_int::INT AS year, revenue, net_margin::DOUBLE AS net_margin,
+       CASE WHEN revenue IS NULL OR revenue = 0 THEN 'N/A'
+            ELSE '$' || printf('%.1f', {ratio_round('revenue', '1000000000', 1)}) || 'B' END AS revenue_label,
+       CASE WHEN net_margin IS NULL OR net_margin = 0 THEN 'N/A'
+            ELSE printf('%.1f', {ratio_round(units('net_margin') + ' * 100', '10000', 1)}) || '%' END AS margin_label
+FROM facts WHERE symbol = 'NA' ORDER BY fiscal_year"""

@@ -89,3 +89,12 @@ SELECT kind, count(*) AS rows,
        max((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) AS max_delay_sec,
        count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 > 3600) AS late_rows
 FROM statement_payloads GROUP BY kind"""
+
+STATEMENT_UPSERT_SQL = "WITH " + CLASSIFIED_CTE + """,
+fetches AS (SELECT DISTINCT ON (fetch_id) * FROM classified WHERE reason IS NULL),""" + ITEMS.format(
+    source="fetches", extra=", fetch_id, fetched_at"
+).replace("SELECT symbol, kind, payload::JSON AS j,", "SELECT symbol, kind, fetch_id, fetched_at, payload::JSON AS j,") + """
+SELECT symbol, statement, fiscal_year, metric,
+       arg_max_null(value, (fetched_at, fetch_id)) AS value,
+       arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id, max(fetched_at) AS fetched_at
+FROM valued GROUP BY symbol, statement, fiscal_year, metric"""

@@ -41,6 +41,13 @@ EXACT = [
     (jobs.dash_growth_consistency_company, R.DASH_GROWTH_CONSISTENCY_COMPANY_SQL),
     (jobs.leverage_vs_sector, R.LEVERAGE_VS_SECTOR_SQL),
     (jobs.kpi_completeness, R.KPI_COMPLETENESS_SQL),
+    (jobs.dash_leverage_status, R.DASH_LEVERAGE_STATUS_SQL),
+    (jobs.dash_sector_growth_trend, R.DASH_SECTOR_GROWTH_TREND_SQL),
+    (jobs.peer_relative_kpis, R.PEER_RELATIVE_KPIS_SQL),
+    (jobs.entity_history, R.ENTITY_HISTORY_SQL),
+    (jobs.key_audit, P.KEY_AUDIT_SQL),
+    (jobs.domain_audit, P.DOMAIN_AUDIT_SQL),
+    (jobs.unparsed_amounts, P.UNPARSED_AMOUNTS_SQL),
 ]
 
 
@@ -87,13 +94,25 @@ def test_ordered_job_matches_reference(spark, sf001, duck001, clean_symbols, job
     spark_vs_sql(job(spark, sf001), duck001, sql, where=lambda r: r["symbol"] in clean_symbols)
 
 
+# Quartile buckets: rows sharing (symbol, fiscal_year) may swap positions (the order among
+# them is open), which never moves any other row.
 BUCKETED = [
     (jobs.health_score, R.HEALTH_SCORE_SQL),
     (jobs.health_score_nulls_first, R.HEALTH_SCORE_NULLS_FIRST_SQL),
     (jobs.metric_quartiles, R.METRIC_QUARTILES_SQL),
+    (jobs.dash_health_rank, R.DASH_HEALTH_RANK_SQL),
+    (jobs.dash_risk_summary, R.DASH_RISK_SUMMARY_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", BUCKETED, ids=[j.__name__ for j, _ in BUCKETED])
 def test_bucketed_job_matches_reference(spark, sf001, duck001, job, sql):
     spark_vs_sql(job(spark, sf001), duck001, sql)
+
+
+@pytest.mark.parametrize("job,sql", BUCKETED, ids=[j.__name__ for j, _ in BUCKETED])
+def test_bucketed_job_on_odd_rows(spark, job, sql):
+    path = str(data_root() / "odd")
+    con = duck_for(path)
+    clean = _unique_keys(con, P.panel_cte())
+    spark_vs_sql(job(spark, path), con, sql, where=lambda r: r["symbol"] in clean)
