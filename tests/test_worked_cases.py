@@ -217,3 +217,20 @@ def test_domain_audit_finds_three_violations(spark):
     assert ("financials", "symbol", "length") in got and ("companies", "symbol", "length") in got
     fact = warehouse.financials_fact(panel).first()
     assert fact["revenue"] is None and fact["roe"] is None
+
+
+def test_statement_column_check_reports_missing_columns(spark):
+    from finpanel.operators.clean import statement_column_check
+    from builders import METRICS, statement
+
+    t = {
+        "income": statement(spark, ["net_income", "operating_income", "gross_profit", "basic_eps"], []),
+        "balance": statement(spark, ["total_assets", "total_liabilities_net_minority_interest", "stockholders_equity",
+                                     "current_assets", "current_liabilities", "long_term_debt",
+                                     "cash_and_cash_equivalents"], []),
+        "cashflow": statement(spark, ["operating_cash_flow", "free_cash_flow", "capital_expenditure"], []),
+    }
+    metrics = [dict(vendor_name=v, column_name=c, statement=s, required=r) for v, c, s, r in METRICS]
+    got = sorted(tuple(r) for r in statement_column_check(spark, t, metrics).collect())
+    assert got == [("income_statements", "EBITDA", "ebitda", False),
+                   ("income_statements", "Total Revenue", "revenue", True)]
