@@ -84,6 +84,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    fs, p, _ = _jvm_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _jvm_fs(spark, path)
     if not fs.exists(p):

@@ -5,9 +5,12 @@ Two streaming queries read the landing folder:
 - *fetches*: usable fetches are reduced per (symbol, kind) to the latest one with a
   stateful ``max_by`` aggregation (state in the checkpoint, so restarts resume exactly and
   lateness of any size is accepted; state holds one fetch per symbol and kind). Each
-  micro-batch's updated winners replace that key's rows in the current statement table,
-  written as a new version and switched over with one pointer. The pointer records the
-  epoch, so a replayed epoch is skipped and rows are never applied twice.
+  micro-batch's updated winners replace that key's rows in the current statement table.
+  The table is partitioned by a hash bucket of the symbol, and a micro-batch rewrites only
+  the buckets it touches: their new content is staged from a partition-pruned read, then
+  those partitions alone are overwritten. Applying an epoch is idempotent (the new rows of
+  a key replace all its rows), so an epoch replayed after a stop gives the same table, and
+  the recorded epoch skips epochs already applied.
 - *rejects*: unusable payload rows go to an append-only quarantine with the file sink's
   exactly-once commit log.
 """
@@ -27,36 +30,46 @@ CURRENT = "current"
 
 
 def _meta(spark: SparkSession, root: str) -> dict | None:
-    text = storage.read_text(spark, f"{root.rstrip('/')}/{CURRENT}/_CURRENT")
+    text = storage.read_text(spark, f"{root.rstrip('/')}/{CURRENT}/_EPOCH")
     return json.loads(text) if text else None
 
 
-def _version_dir(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{CURRENT}/v={version}"
+def _table(root: str) -> str:
+    return f"{root.rstrip('/')}/{CURRENT}/statements"
 
 
-def _apply_epoch(root: str):
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+def _apply_epoch(root: str, buckets: int):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         meta = _meta(spark, root)
         if meta is not None and meta["epoch"] >= epoch_id:
             return  # this epoch was already applied before a restart
+        base = f"{root.rstrip('/')}/{CURRENT}/staging/epoch={epoch_id:012d}"
         winners = batch.select("symbol", "kind", "_w.fetch_id", "_w.fetched_at", "_w.payload")
-        version = f"{epoch_id:012d}"
-        base = _version_dir(root, version)
-        winners.write.mode("overwrite").parquet(f"{base}/updated")
+        winners.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(f"{base}/updated")
         updated = spark.read.parquet(f"{base}/updated")
-        fresh = pl.explode_items(updated.filter(F.col("kind").isin(*STATEMENTS))).select(*pl.LONG_COLUMNS)
+        touched = [r["bucket"] for r in updated.select("bucket").distinct().collect()]
+        fresh = pl.explode_items(updated.filter(F.col("kind").isin(*STATEMENTS)), keep=["bucket"]).select(
+            *pl.LONG_COLUMNS, "bucket"
+        )
         if meta is None:
             rows = fresh
         else:
-            prev = spark.read.parquet(f"{_version_dir(root, meta['version'])}/statements")
+            prev = spark.read.parquet(_table(root)).filter(F.col("bucket").isin(*touched))
             keys = updated.select("symbol", F.col("kind").alias("statement"))
             rows = prev.join(keys, ["symbol", "statement"], "left_anti").unionByName(fresh)
-        rows.write.mode("overwrite").parquet(f"{base}/statements")
-        storage.write_text(
-            spark, f"{root.rstrip('/')}/{CURRENT}/_CURRENT", json.dumps({"epoch": epoch_id, "version": version})
+        rows.write.mode("overwrite").parquet(f"{base}/rows")
+        staged = spark.read.parquet(f"{base}/rows")
+        (
+            staged.repartition("bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_table(root))
         )
+        storage.write_text(spark, f"{root.rstrip('/')}/{CURRENT}/_EPOCH", json.dumps({"epoch": epoch_id}))
+        storage.remove_own(spark, base)
 
     return apply
 
@@ -69,6 +82,7 @@ def start_payload_stream(
     checkpoint_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> list[StreamingQuery]:
     """Start the fetch and reject streams over the landing folder; returns both queries.
 
@@ -84,7 +98,7 @@ def start_payload_stream(
         F.max_by(F.struct("fetch_id", "fetched_at", "payload"), pl.fetch_order()).alias("_w")
     )
     base = checkpoint_root.rstrip("/")
-    w = winners.writeStream.outputMode("update").foreachBatch(_apply_epoch(output_root)).option(
+    w = winners.writeStream.outputMode("update").foreachBatch(_apply_epoch(output_root, buckets)).option(
         "checkpointLocation", f"{base}/fetches"
     )
     r = pl.rejects(classified).writeStream.outputMode("append").format("parquet").option(
@@ -105,10 +119,9 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 def current_statements(spark: SparkSession, output_root: str) -> DataFrame:
     """The current long statement rows the stream has produced."""
-    meta = _meta(spark, output_root)
-    if meta is None:
+    if _meta(spark, output_root) is None:
         return spark.createDataFrame([], "symbol string, statement string, fiscal_year date, metric string, value double")
-    return spark.read.parquet(f"{_version_dir(output_root, meta['version'])}/statements")
+    return spark.read.parquet(_table(output_root)).select(*pl.LONG_COLUMNS)
 
 
 def quarantined(spark: SparkSession, output_root: str) -> DataFrame:
