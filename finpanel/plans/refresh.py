@@ -239,19 +239,38 @@ def read_incremental(spark: SparkSession, root: str, name: str = "master_panel")
 
 
 
-UPSERT_GROUP = "statement_items"
+UPSERT_TABLE = "statement_items"
 
 
-def merge_statement_items(spark: SparkSession, root: str, items: DataFrame) -> DataFrame:
+def symbol_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the symbol, the partition column of tables merged by company."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
+
+
+def merge_statement_items(spark: SparkSession, root: str, items: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge fetch items into the keyed long statement table under ``root``; returns it.
 
-    The existing table (if any) and the new items are combined with ``upsert_items`` and
-    written as a new version; merging the same items again leaves the rows unchanged.
+    The table is partitioned by a hash bucket of the symbol. Only buckets that receive items
+    are read (partition pruning), merged with ``upsert_items`` and replaced (dynamic
+    partition overwrite), so a merge costs the size of the touched buckets, not the table.
+    Merging the same items again leaves the rows unchanged, so a merge interrupted midway
+    is repaired by running it again.
     """
-    meta = _group_meta(spark, root, UPSERT_GROUP)
-    current = None if meta is None else spark.read.parquet(_group_path(root, UPSERT_GROUP, meta["version"], "items"))
-    merged = pl.upsert_items(current, items)
+    table = f"{root.rstrip('/')}/{UPSERT_TABLE}"
     version = storage.new_version()
-    merged.write.mode("overwrite").parquet(_group_path(root, UPSERT_GROUP, version, "items"))
-    storage.commit_group(spark, root, UPSERT_GROUP, version, ["items"])
-    return spark.read.parquet(_group_path(root, UPSERT_GROUP, version, "items"))
+    scratch = f"{root.rstrip('/')}/_staging/{version}"
+    items.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(f"{scratch}/items")
+    new_items = spark.read.parquet(f"{scratch}/items")
+    if storage.path_exists(spark, table):
+        touched = [r["bucket"] for r in new_items.select("bucket").distinct().collect()]
+        current = spark.read.parquet(table).filter(F.col("bucket").isin(*touched))
+    else:
+        current = None
+    merged = pl.upsert_items(current, new_items).withColumn("bucket", symbol_bucket(buckets))
+    merged.write.mode("overwrite").parquet(f"{scratch}/merged")
+    (
+        spark.read.parquet(f"{scratch}/merged").repartition("bucket").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    )
+    storage.remove_own(spark, scratch)
+    return spark.read.parquet(table).drop("bucket")

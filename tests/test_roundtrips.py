@@ -136,3 +136,13 @@ def test_reports_run_counts_match_the_reports(spark, sf0001):
     assert counts["top_margin_per_year"] == jobs.top_margin_per_year(spark, sf0001).count()
     assert counts["revenue_history"] == jobs.financials_fact(spark, sf0001).count()
     assert spark.table("v_latest_snapshot").count() == counts["latest_snapshot"]
+
+
+def test_keyed_merge_is_idempotent(spark, sf0001):
+    payloads, universe, _ = _collect_inputs(spark, sf0001)
+    root = _fresh_dir()
+    items = pl.all_usable_items(payloads, universe)
+    cols = ["symbol", "statement", "fiscal_year", "metric", "value", "fetch_id", "fetched_at"]
+    once = sorted(tuple(r) for r in refresh.merge_statement_items(spark, root, items).select(*cols).collect())
+    twice = sorted(tuple(r) for r in refresh.merge_statement_items(spark, root, items).select(*cols).collect())
+    assert once == twice and len(once) > 0
