@@ -148,6 +148,16 @@ def _panel_for(latest: DataFrame, universe: DataFrame, metrics: list[dict]) -> D
     return panel_plan.build_panel(panel_plan.PanelInputs(statements, profiles, metrics))
 
 
+def _bucket_overwrite(spark: SparkSession, df: DataFrame, table: str, scratch: str, buckets: int) -> None:
+    """Replace the partitions of ``table`` present in ``df`` (staged first, as ``df`` may
+    read ``table`` itself)."""
+    df.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(scratch)
+    (
+        spark.read.parquet(scratch).repartition("bucket").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+    )
+
+
 def incremental_refresh(
     spark: SparkSession,
     payloads: DataFrame,
@@ -155,17 +165,21 @@ def incremental_refresh(
     metric_map: DataFrame,
     root: str,
     landed_until: int,
+    buckets: int = 64,
 ) -> bool:
     """Apply the payloads landed after the last applied cut-off and up to ``landed_until``.
 
-    ``landed_until`` is in epoch microseconds. Symbols with a new usable fetch get all their panel, dimension and fact rows rebuilt
-    from the current latest fetches and replaced as a unit; other symbols are untouched.
-    Returns False when this cut-off was already applied (a restart never applies a batch
-    twice).
+    ``landed_until`` is in epoch microseconds. Symbols with a new usable fetch get all their
+    panel, dimension and fact rows rebuilt from the current latest fetches and replaced as a
+    unit; other symbols are untouched. Every table is partitioned by a hash bucket of the
+    symbol and only the buckets holding changed symbols are rewritten. Returns False when
+    this cut-off was already applied; a batch interrupted midway is applied again in full,
+    which gives the same rows (ids of the rebuilt facts are new but stay distinct).
     """
     metrics = metric_rows(metric_map)
-    meta = _group_meta(spark, root, INCREMENTAL_GROUP)
-    done = meta["landed_until"] if meta else None
+    base = f"{root.rstrip('/')}/{INCREMENTAL_GROUP}"
+    marker = storage.read_text(spark, f"{base}/_DONE")
+    done = json.loads(marker)["landed_until"] if marker else None
     cutoff = int(landed_until)
     if done is not None and cutoff <= done:
         return False
@@ -173,49 +187,50 @@ def incremental_refresh(
     window = landed <= F.lit(cutoff)
     if done is not None:
         window = window & (landed > F.lit(done))
-    batch = pl.usable(pl.classify(payloads.filter(window), universe), pl.KINDS)
-    new_latest = pl.latest_fetches(batch)
-    version = storage.new_version()
-
-    def path(name: str) -> str:
-        return _group_path(root, INCREMENTAL_GROUP, version, name)
-
-    if meta is None:
-        latest = new_latest
-    else:
-        old = spark.read.parquet(_group_path(root, INCREMENTAL_GROUP, meta["version"], "latest_fetches"))
-        latest = pl.latest_fetches(old.unionByName(new_latest))
-    latest.write.mode("overwrite").parquet(path("latest_fetches"))
-    latest = spark.read.parquet(path("latest_fetches"))
-    affected = new_latest.select("symbol").distinct()
-    affected.write.mode("overwrite").parquet(path("affected"))
-    affected = spark.read.parquet(path("affected"))
-    fresh = _panel_for(latest.join(affected, "symbol", "left_semi"), universe, metrics)
-    fresh.write.mode("overwrite").parquet(path("fresh_panel"))
-    fresh = spark.read.parquet(path("fresh_panel"))
-    if meta is None:
-        panel_rows, companies, financials = fresh, warehouse.companies_dim(fresh), warehouse.financials_fact(fresh)
-    else:
-        def prev(name: str) -> DataFrame:
-            return spark.read.parquet(_group_path(root, INCREMENTAL_GROUP, meta["version"], name))
-
-        def keep(df: DataFrame) -> DataFrame:
-            return df.join(affected, "symbol", "left_anti")
-
-        panel_rows = keep(prev("master_panel")).unionByName(fresh)
-        companies = keep(prev("companies")).unionByName(warehouse.companies_dim(fresh))
-        old_fin = prev("financials")
-        offset = old_fin.agg(F.max("id")).collect()[0][0]
-        offset = 0 if offset is None else offset + 1
-        new_fin = warehouse.financials_fact(fresh).withColumn("id", F.col("id") + F.lit(offset))
-        financials = keep(old_fin).unionByName(new_fin)
-    panel_rows.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(path("master_panel"))
-    companies.write.mode("overwrite").parquet(path("companies"))
-    financials.write.mode("overwrite").parquet(path("financials"))
-    storage.write_text(
-        spark, f"{root.rstrip('/')}/{INCREMENTAL_GROUP}/_CURRENT",
-        json.dumps({"version": version, "landed_until": cutoff}),
-    )
+    scratch = f"{base}/_staging/{storage.new_version()}"
+    batch = pl.latest_fetches(pl.usable(pl.classify(payloads.filter(window), universe), pl.KINDS))
+    batch.write.mode("overwrite").parquet(f"{scratch}/batch")
+    batch = spark.read.parquet(f"{scratch}/batch")
+    affected = batch.select("symbol").distinct().withColumn("bucket", symbol_bucket(buckets))
+    touched = [r["bucket"] for r in affected.select("bucket").distinct().collect()]
+    if not touched:
+        storage.write_text(spark, f"{base}/_DONE", json.dumps({"landed_until": cutoff}))
+        return True
+
+    def table(name: str) -> str:
+        return f"{base}/{name}"
+
+    def previous(name: str) -> DataFrame | None:
+        if done is None or not storage.path_exists(spark, table(name)):
+            return None
+        return spark.read.parquet(table(name)).filter(F.col("bucket").isin(*touched)).drop("bucket")
+
+    old_latest = previous("latest_fetches")
+    latest = batch if old_latest is None else pl.latest_fetches(old_latest.unionByName(batch))
+    _bucket_overwrite(spark, latest, table("latest_fetches"), f"{scratch}/latest", buckets)
+    latest = spark.read.parquet(table("latest_fetches")).filter(F.col("bucket").isin(*touched)).drop("bucket")
+    changed = affected.select("symbol")
+    fresh = _panel_for(latest.join(changed, "symbol", "left_semi"), universe, metrics)
+    fresh.write.mode("overwrite").parquet(f"{scratch}/fresh")
+    fresh = spark.read.parquet(f"{scratch}/fresh")
+
+    def keep(df: DataFrame | None) -> DataFrame | None:
+        return None if df is None else df.join(changed, "symbol", "left_anti")
+
+    new_fin = warehouse.financials_fact(fresh)
+    if storage.path_exists(spark, table("financials")):
+        top = spark.read.parquet(table("financials")).agg(F.max("id")).collect()[0][0]
+        new_fin = new_fin.withColumn("id", F.col("id") + F.lit(0 if top is None else top + 1))
+    for name, fresh_rows in [
+        ("master_panel", fresh.select(*PANEL_COLUMNS)),
+        ("companies", warehouse.companies_dim(fresh)),
+        ("financials", new_fin),
+    ]:
+        kept = keep(previous(name))
+        rows = fresh_rows if kept is None else kept.unionByName(fresh_rows)
+        _bucket_overwrite(spark, rows, table(name), f"{scratch}/{name}", buckets)
+    storage.write_text(spark, f"{base}/_DONE", json.dumps({"landed_until": cutoff}))
+    storage.remove_own(spark, scratch)
     return True
 
 
@@ -232,11 +247,13 @@ def landing_cutoffs(payloads: DataFrame, batches: int) -> list[int]:
 
 
 def read_incremental(spark: SparkSession, root: str, name: str = "master_panel") -> DataFrame:
-    meta = _group_meta(spark, root, INCREMENTAL_GROUP)
-    if meta is None:
+    """A table kept by the incremental refresh: master_panel, companies, financials or
+    latest_fetches."""
+    path = f"{root.rstrip('/')}/{INCREMENTAL_GROUP}/{name}"
+    if not storage.path_exists(spark, path):
         raise FileNotFoundError(f"no incremental state under {root}")
-    return spark.read.parquet(_group_path(root, INCREMENTAL_GROUP, meta["version"], name))
-
+    df = spark.read.parquet(path).drop("bucket")
+    return df.select(*PANEL_COLUMNS) if name == "master_panel" else df
 
 
 UPSERT_TABLE = "statement_items"
