@@ -40,3 +40,19 @@ def test_entity_filter_pushed_to_parquet(spark, sf0001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.top_margin_per_year(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_statement_merge_shuffles_each_table_once(spark, sf0001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # plan as for tables too large to broadcast
+    try:
+        df = panel_plan.kept_rows(panel_plan.PanelInputs.read(spark, sf0001))
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.set(key, before)
+    # keys of the three statements plus each statement, all on (symbol, fiscal_year); the
+    # joined rows are not shuffled again before the profile join
+    assert plan.count("SortMergeJoin") == 4
+    assert len([ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln and "fiscal_year" in ln]) == 4
