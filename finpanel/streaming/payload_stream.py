@@ -22,6 +22,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from finpanel.plans.refresh import symbol_bucket
 from finpanel.schema import STATEMENTS
 from finpanel.sources import payloads as pl
 from finpanel.sources import storage
@@ -38,10 +39,6 @@ def _table(root: str) -> str:
     return f"{root.rstrip('/')}/{CURRENT}/statements"
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-
 def _apply_epoch(root: str, buckets: int):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -50,7 +47,7 @@ def _apply_epoch(root: str, buckets: int):
             return  # this epoch was already applied before a restart
         base = f"{root.rstrip('/')}/{CURRENT}/staging/epoch={epoch_id:012d}"
         winners = batch.select("symbol", "kind", "_w.fetch_id", "_w.fetched_at", "_w.payload")
-        winners.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(f"{base}/updated")
+        winners.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(f"{base}/updated")
         updated = spark.read.parquet(f"{base}/updated")
         touched = [r["bucket"] for r in updated.select("bucket").distinct().collect()]
         fresh = pl.explode_items(updated.filter(F.col("kind").isin(*STATEMENTS)), keep=["bucket"]).select(
