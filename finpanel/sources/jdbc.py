@@ -21,7 +21,8 @@ def write_jdbc(
     stored here. ``max_connections`` caps the writing tasks so the database is not flooded.
     """
     out = df.coalesce(max_connections) if max_connections else df
-    out.write.mode("append").option("batchsize", str(batch_rows)).jdbc(url, table, properties=properties)
+    props = {**properties, "batchsize": str(batch_rows)}
+    out.write.jdbc(url, table, mode="append", properties=props)
 
 
 def load_star_jdbc(

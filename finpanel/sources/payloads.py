@@ -138,6 +138,11 @@ def wide_statement(long_rows: DataFrame, statement: str, metrics: list[str]) ->
     rows = long_rows.filter(F.col("statement") == statement)
     if not metrics:
         return rows.select("symbol", "fiscal_year").limit(0)
+    names: dict[str, str] = {}
+    for m in metrics:
+        other = names.setdefault(vendor_column(m), m)
+        if other != m:
+            raise ValueError(f"metrics {other!r} and {m!r} map to the same column {vendor_column(m)!r}")
     wide = rows.groupBy("symbol", "fiscal_year").pivot("metric", metrics).agg(F.first("value"))
     return wide.withColumnsRenamed({m: vendor_column(m) for m in metrics})
 
