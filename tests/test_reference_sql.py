@@ -94,6 +94,15 @@ def test_ordered_job_matches_reference(spark, sf001, duck001, clean_symbols, job
     spark_vs_sql(job(spark, sf001), duck001, sql, where=lambda r: r["symbol"] in clean_symbols)
 
 
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[j.__name__ for j, _ in ORDERED])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ordered_job_with_repeated_periods(spark, job, sql, folder):
+    """Rows sharing (symbol, fiscal_year) are ordered by their amounts on both sides, so
+    the values match for every company, repeated periods included."""
+    path = str(data_root() / folder)
+    spark_vs_sql(job(spark, path), duck_for(path), sql)
+
+
 # Quartile buckets: rows sharing (symbol, fiscal_year) may swap positions (the order among
 # them is open), which never moves any other row.
 BUCKETED = [
