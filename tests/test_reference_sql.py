@@ -119,7 +119,12 @@ def test_bucketed_job_matches_reference(spark, sf001, duck001, job, sql):
     spark_vs_sql(job(spark, sf001), duck001, sql)
 
 
-@pytest.mark.parametrize("job,sql", BUCKETED, ids=[j.__name__ for j, _ in BUCKETED])
+# A rank counts every row with a higher score, including rows whose buckets are open, so
+# the rank dataset is compared on sf0.01 only.
+ROW_LEVEL_BUCKETED = [(j, q) for j, q in BUCKETED if j is not jobs.dash_health_rank]
+
+
+@pytest.mark.parametrize("job,sql", ROW_LEVEL_BUCKETED, ids=[j.__name__ for j, _ in ROW_LEVEL_BUCKETED])
 def test_bucketed_job_on_odd_rows(spark, job, sql):
     path = str(data_root() / "odd")
     con = duck_for(path)
