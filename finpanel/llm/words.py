@@ -22,15 +22,15 @@ def _byte_values() -> np.ndarray:
 
 _VALUES = _byte_values()
 _IS_WORD = ~np.isin(np.arange(256), _SEPARATORS)
-_powers = np.multiply.accumulate(np.full(256, _STEP))
+_UNSTEP = np.uint64(pow(int(_STEP), -1, 2**64))
+_powers: dict[bool, np.ndarray] = {}
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd constant, modulo 2**64."""
-    global _powers
-    if n > len(_powers):
-        _powers = np.multiply.accumulate(np.full(2 * n, _STEP))
-    return _powers[:n]
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """The first ``n`` powers of an odd constant, or of its inverse, modulo 2**64."""
+    if n > len(_powers.get(inverse, ())):
+        _powers[inverse] = np.multiply.accumulate(np.full(max(256, 2 * n), _UNSTEP if inverse else _STEP))
+    return _powers[inverse][:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
