@@ -37,9 +37,9 @@ def style(text: str | None) -> list[float]:
     letters = max(1, count[1] + count[2])
     is_letter = (kinds == 1) | (kinds == 2)
     inside = is_letter[:-2] & is_letter[2:] & np.isin(kinds[1:-1], (3, 4, 6)) if len(kinds) > 2 else np.zeros(1)
-    return [
-        float(np.log1p(n)), (len(kinds) - count[8]) / n / 10, count[1] / letters,
+    return [float(x) for x in (
+        np.log1p(n), (len(kinds) - count[8]) / n / 10, count[1] / letters,
         *(count[k] / n for k in (3, 4, 5, 6, 7)),
-        float((words[1:] == words[:-1]).mean()) if n > 1 else 0.0,
-        len(np.unique(words)) / n, float(inside.sum()) / n,
-    ]
+        (words[1:] == words[:-1]).mean() if n > 1 else 0.0,
+        len(np.unique(words)) / n, inside.sum() / n,
+    )]

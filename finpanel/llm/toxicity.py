@@ -8,7 +8,6 @@ and punctuation. Lexicon, trees and calibration are fitted on separate labelled
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from dataclasses import dataclass
@@ -71,14 +70,27 @@ def _lexicon(docs: DataFrame) -> dict[str, float]:
     return {r["term"]: r["odds"] for r in rows}
 
 
-def _features(lexicon: dict[str, float]):
-    @functools.lru_cache(200_000)
-    def weigh(word: str) -> tuple[float, bool, bool]:
+class _Weights(dict):
+    """Weight, evasion and second-person mark of each word, remembered for the words seen last."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> tuple[float, bool, bool]:
+        if len(self) > 200_000:
+            self.clear()
         plain, hidden = _plain(word)
-        return max((lexicon.get(t, 0.0) for t in _terms(plain)), default=0.0), hidden, plain in SECOND_PERSON
+        weight = max((self.lexicon.get(t, 0.0) for t in _terms(plain)), default=0.0)
+        self[word] = weight, hidden, plain in SECOND_PERSON
+        return self[word]
+
+
+def _features(lexicon: dict[str, float]):
+    weights_of = _Weights(lexicon)
 
     def features(text: str | None) -> list[float]:
-        found = [weigh(w) for w in (text or "").split()]
+        found = [weights_of[w] for w in (text or "").split()]
         hits = [i for i, (weight, _, _) in enumerate(found) if weight]
         weights = [found[i][0] for i in hits] or [0.0]
         near = sum(any(person for _, _, person in found[max(0, i - 3):i + 4]) for i in hits)
