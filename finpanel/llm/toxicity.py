@@ -36,7 +36,7 @@ SECOND_PERSON = {
 #: Digits and signs often written for a letter.
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_STEMS = (4, 6)
+_STEMS = (4, 5, 6, 7)
 
 
 def _terms(word: str) -> list[str]:
