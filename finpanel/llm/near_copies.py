@@ -30,6 +30,8 @@ DEPTH = 14
 MIN_PREFIX = 3
 NEIGHBOURS = 12
 LIKELY = 0.86
+#: Pairs that look this similar are linked but for one in thousands; they stand in for pairs around them.
+SURE = 0.9
 SLACK = 0.16
 
 _rng = np.random.default_rng(77)
@@ -59,6 +61,25 @@ def _profile(text: str | None, width: int):
     return as_long(key), len(shingles), orders, (half[::2] | (half[1::2] << 4)).tobytes()
 
 
+def _needed(pairs: pd.DataFrame) -> pd.DataFrame:
+    """``pairs`` without those whose ends are tied by a chain of surer pairs, which all stay."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while root.get(x, x) != x:
+            root[x] = x = root.get(root[x], root[x])
+        return x
+
+    keep = []
+    pairs = pairs.drop_duplicates().sort_values("alike", ascending=False, ignore_index=True)
+    for a, b, alike in zip(pairs["a"].tolist(), pairs["b"].tolist(), pairs["alike"].tolist()):
+        a, b = find(a), find(b)
+        keep.append(a != b)
+        if a != b and alike >= SURE:
+            root[max(a, b)] = min(a, b)
+    return pairs[keep]
+
+
 def _neighbours(least: float):
     """Pairs among sorted forest rows that share a prefix and look at least ``least`` similar."""
 
@@ -74,6 +95,7 @@ def _neighbours(least: float):
             sketches = np.concatenate(
                 [sketches, np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, HASHES // 2)]
             )
+            near = []
             for gap in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
                 right = np.arange(max(fresh, gap), len(keys))
                 right = right[(orders[right, :MIN_PREFIX + 1] == orders[right - gap, :MIN_PREFIX + 1]).all(axis=1)]
@@ -82,7 +104,9 @@ def _neighbours(least: float):
                 alike = (same / HASHES - 1 / 16) * 16 / 15
                 take = alike >= least
                 a, b = keys[right[take]], keys[right[take] - gap]
-                yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "alike": alike[take]})
+                near.append(pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "alike": alike[take]}))
+            if near:
+                yield _needed(pd.concat(near))
             keys, orders, sketches = keys[-NEIGHBOURS:], orders[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
 
     return run
