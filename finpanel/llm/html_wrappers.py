@@ -19,6 +19,7 @@ from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from finpanel.llm.scratch import written
 
@@ -129,9 +130,10 @@ def article_tokens(wrapper: list[list]) -> list[str]:
         if found := {x[0] for x in wrapper if within(x[0], tags)}:
             return sorted(found)
     size: dict[str, int] = {}
-    for token, _, _, fixed, words in wrapper:
+    slots = [x for x in wrapper if x[3] is None] or wrapper  # a host's only page has no varying text
+    for token, _, _, _, words in slots:
         path = token.rpartition(">")[0]
-        if "-" not in {label[0] for label in path.split(">") if label} and fixed is None:
+        if not any(label[:1] == "-" for label in path.split(">")):
             size[path] = size.get(path, 0) + words
     best = max(size, key=lambda path: (size[path], path), default=None)
     return sorted({x[0] for x in wrapper if best is not None and (x[0].rpartition(">")[0] + ">").startswith(best + ">")
@@ -165,7 +167,7 @@ def _merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"host": [host], "stream": [json.dumps(wrapper)]})
 
 
-@F.udf("string", useArrow=False)
+@F.udf(StringType(), useArrow=False)
 def _host(url: str | None) -> str:
     try:
         return (urlsplit(url or "").hostname or "").lower()

@@ -16,7 +16,8 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window as W, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql.types import LongType
 
 from finpanel.llm.scratch import written
 
@@ -63,7 +64,7 @@ def source_plan(sizes: DataFrame, weights: list[float], share: float, block_word
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _permuted(index: pd.Series, size: pd.Series, seed: pd.Series) -> pd.Series:
     """Pseudorandom permutation of 0..size-1 per seed: a Feistel cipher, repeated until in range."""
     x, n, key = (s.to_numpy(np.uint64) for s in (index, size, seed))

@@ -80,14 +80,14 @@ def _runs(data: np.ndarray):
 def _rank_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of a batch of documents; of equal runs only the first has to be ranked further."""
     for batch in batches:
-        parts = []
+        parts, batch = [], batch.sort_values(["doc", "tie"])
         for doc, tie, text in zip(batch["doc"], batch["tie"], batch["text"]):
             for gram, span, first, count in _runs(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)):
                 parts.append((gram, span, np.full(len(gram), doc), np.full(len(gram), tie), first * _WINDOWS + count - 1))
         if not parts:
             continue
         gram, span, doc, tie, place = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((place, tie, doc, span, gram))
+        order = np.argsort(span, kind="stable")  # equal runs stay in order of document and place
         gram, span, doc, tie, place = (x[order] for x in (gram, span, doc, tie, place))
         known = np.zeros(len(gram), bool)
         known[1:] = (gram[1:] == gram[:-1]) & (span[1:] == span[:-1])
@@ -103,12 +103,12 @@ def _rank_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For runs that may repeat in part: each group of eight windows with its core and both margins."""
     eight = np.arange(_EIGHT - 1)
     for batch in batches:
+        parts = []
         for doc, tie, packed, places in zip(batch["doc"], batch["tie"], batch["packed"], batch["places"]):
             data = np.frombuffer(zstandard.decompress(packed), np.uint8)
             places = np.asarray(places)
             first, count = places // _WINDOWS, places % _WINDOWS + 1
             base = np.concatenate([np.zeros(_EIGHT, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-            frames = []
             for at in range(0, len(data), _STRETCH):
                 here = (first >= at) & (first < at + _STRETCH)
                 if not here.any():
@@ -126,13 +126,14 @@ def _rank_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 end = np.minimum(core + _CORE, len(part))
                 left = base[core[:, None] + at + 1 + eight].astype(np.int64)
                 right = base[core[:, None] + at + _EIGHT + _CORE + eight].astype(np.int64)
-                frames.append(pd.DataFrame({
-                    "core": prints.of(core, end).astype(np.int64),
-                    "before": (left << (8 * eight[::-1])).sum(axis=1), "after": (right << (8 * eight[::-1])).sum(axis=1),
-                    "place": core + at, "inside": (inside << np.arange(_EIGHT)).sum(axis=1).astype(np.int32),
-                }))
-            if frames:
-                yield pd.concat(frames).assign(doc=doc, tie=tie)
+                parts.append((
+                    prints.of(core, end).astype(np.int64), (left << (8 * eight[::-1])).sum(axis=1),
+                    (right << (8 * eight[::-1])).sum(axis=1), core + at, (inside << np.arange(_EIGHT)).sum(axis=1).astype(np.int32),
+                    np.full(len(core), doc), np.full(len(core), tie),
+                ))
+        if parts:
+            names = ["core", "before", "after", "place", "inside", "doc", "tie"]
+            yield pd.DataFrame(dict(zip(names, (np.concatenate(x) for x in zip(*parts)))))
 
 
 def _cut(packed: bytes, runs: list[int] | None, edges: list[int] | None):
