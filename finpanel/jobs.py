@@ -378,11 +378,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.dashboard_refresh(spark, _published(spark, source_dir, "dashboard_refresh"))
 
 
-def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Collection, cleaning and warehouse load from landed payloads, with table counts."""
+def end_to_end_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Collection, cleaning and warehouse load from landed payloads, with table counts.
+
+    Tables go to ``root``; a call with the same root goes on with a run that stopped. Without
+    it every call writes to a folder of its own.
+    """
     payloads, universe = _payload_inputs(spark, source_dir)
     metric_map = read_table(spark, source_dir, "metric_map")
-    return refresh.end_to_end_refresh(spark, payloads, universe, metric_map, run_dir(spark, "end_to_end"))
+    return refresh.end_to_end_refresh(spark, payloads, universe, metric_map, root or run_dir(spark, "end_to_end"))
 
 
 def incremental_panel_refresh(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
@@ -408,7 +412,7 @@ def statement_upsert(spark: SparkSession, source_dir: str, batches: int = 3) ->
     root = run_dir(spark, "statement_upsert")
     result = None
     lo = None
-    for cutoff in refresh.landing_cutoffs(payloads, batches):
+    for cutoff in refresh.landing_cutoffs(payloads, batches) or [0]:
         landed = F.unix_micros("landed_at")
         window = landed <= F.lit(cutoff) if lo is None else (landed > F.lit(lo)) & (landed <= F.lit(cutoff))
         items = pl.all_usable_items(payloads.filter(window), universe)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
 from finpanel.functions.numbers import parse_amount, parse_amount_sql, q
-from finpanel.functions.rounding import round4_even
 from finpanel.schema import NON_KEY, STATEMENTS, STATEMENT_TABLES, vendor_column
 
 KEYS = ["symbol", "fiscal_year"]
@@ -123,12 +122,6 @@ def attach_profiles(merged: DataFrame, profiles: DataFrame) -> DataFrame:
     return merged.join(prof, "symbol", "left")
 
 
-def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Amount text to double: plain decimal notation parses, anything else is NULL."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: parse_amount(F.col(c), types.get(c, StringType())) for c in columns})
-
-
 def null_count(columns: list[str]) -> Column:
     """Number of NULLs among ``columns`` in a row (one SQL expression)."""
     return F.expr(" + ".join(f"CAST({q(c)} IS NULL AS INT)" for c in columns))
@@ -148,17 +141,6 @@ def drop_sparse_rows(df: DataFrame, columns: list[str] = NON_KEY, threshold: flo
     return df.filter(~sparse_condition(columns, threshold))
 
 
-def add_year(df: DataFrame) -> DataFrame:
-    """Calendar year of the period end."""
-    return df.withColumn("fiscal_year_int", F.year("fiscal_year"))
-
-
-def round_doubles(df: DataFrame, places: int = 4) -> DataFrame:
-    """Round every double column half to even at ``places`` decimals."""
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    return df.withColumns({c: round4_even(F.col(c), places) for c in doubles})
-
-
 def mapped_statements(
     tables: dict[str, DataFrame], metrics: list[dict]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

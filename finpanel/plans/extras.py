@@ -43,7 +43,7 @@ def peer_relative_kpis(facts: DataFrame, kpis: list[str] = KPIS) -> DataFrame:
     )
 
 
-def approx_company_count(facts: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_company_count(facts: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct companies per sector and year from mergeable HLL sketches.
 
     Sketches combine map-side, so each task sends one small sketch per group however many

@@ -46,24 +46,27 @@ def financials_layout(financials: DataFrame) -> DataFrame:
 def load_warehouse(panel: DataFrame, root: str, strict: bool = False) -> DataFrame:
     """Audit, then publish the company dimension and the fact table; return read-back counts.
 
-    Dimension key violations always stop the load. In strict mode any domain violation
-    stops it too; by default values that do not fit their storage type are NULL in the fact
-    table. Nothing is replaced unless the audit passes.
+    Dimension key violations always stop the load. Values that do not fit their storage type
+    are recorded in the ``domain_audit`` table beside the published ones and are NULL in the
+    fact table; in strict mode they stop the load too. Nothing is replaced unless the audit
+    passes.
     """
     spark = panel.sparkSession
     companies = warehouse.companies_dim(panel)
     financials = warehouse.financials_fact(panel)
     if _has_rows(quality.dimension_key_audit(companies)):
         raise AuditFailed("companies has NULL or repeated symbols")
-    if strict and _has_rows(quality.domain_audit(panel)):
-        raise AuditFailed("values do not fit the warehouse types")
     version = storage.new_version()
     base = _group_dir(root, WAREHOUSE, version)
+    audit = quality.domain_audit(panel)
+    audit.write.mode("overwrite").parquet(f"{base}/domain_audit")
+    if strict and _has_rows(spark.read.schema(audit.schema).parquet(f"{base}/domain_audit")):
+        raise AuditFailed(f"values do not fit the warehouse types; see {base}/domain_audit")
     companies.write.mode("overwrite").parquet(f"{base}/companies")
     financials_layout(financials).write.mode("overwrite").partitionBy("fiscal_year_int").parquet(
         f"{base}/financials"
     )
-    storage.commit_group(spark, root, WAREHOUSE, version, ["companies", "financials"])
+    storage.commit_group(spark, root, WAREHOUSE, version, ["companies", "financials", "domain_audit"])
     return warehouse_counts(spark, root)
 
 

@@ -1,9 +1,8 @@
 """Refresh jobs: the end-to-end run from landed payloads and the incremental panel refresh.
 
 Every stage writes its tables as a new version and then switches one pointer, so a stop
-leaves either the previous complete state or the new one. The end-to-end run records each
-finished stage by its pointer; a restart skips finished stages, so running it again gives
-the same tables and counts.
+leaves either the previous complete state or the new one. The end-to-end run records its
+finished stages; after a stop it goes on with the next one.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from finpanel.operators import warehouse
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import publish
-from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS
+from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS, vendor_column
 from finpanel.sources import payloads as pl
 from finpanel.sources import storage
+from finpanel.sources.bucketed import BucketedTables
 from finpanel.sources.raw import metric_rows
 
 RAW_GROUP = "raw"
@@ -100,13 +100,27 @@ def end_to_end_refresh(
     spark: SparkSession, payloads: DataFrame, universe: DataFrame, metric_map: DataFrame, root: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Collection, cleaning and warehouse load as one restartable run; returns row counts."""
-    if _group_meta(spark, root, RAW_GROUP) is None:
-        collect_stage(payloads, universe, root)
-    if _group_meta(spark, root, PANEL_GROUP) is None:
-        panel_stage(spark, metric_map, root)
-    if _group_meta(spark, root, publish.WAREHOUSE) is None:
-        publish.load_warehouse(read_group(spark, root, PANEL_GROUP, "master_panel"), root, strict)
+    """Collection, cleaning and warehouse load as one restartable run; returns row counts.
+
+    The finished stages of a run are recorded under ``root``. A run that stopped goes on
+    after its last finished stage; once all are finished, the next call starts a new run
+    and so takes in payloads that have landed since.
+    """
+    record = f"{root.rstrip('/')}/_RUN"
+    text = storage.read_text(spark, record)
+    finished = json.loads(text) if text else []
+    stages = {
+        "collect": lambda: collect_stage(payloads, universe, root),
+        "panel": lambda: panel_stage(spark, metric_map, root),
+        "warehouse": lambda: publish.load_warehouse(read_group(spark, root, PANEL_GROUP, "master_panel"), root, strict),
+    }
+    if len(finished) == len(stages):
+        finished = []
+    for name, stage in stages.items():
+        if name not in finished:
+            stage()
+            finished.append(name)
+            storage.write_text(spark, record, json.dumps(finished))
     return refresh_counts(spark, root)
 
 
@@ -131,33 +145,24 @@ def refresh_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _mapped_vendor_names(metrics: list[dict], kind: str) -> list[str]:
-    return [m["vendor_name"] for m in metrics if m["statement"] == kind]
-
-
 def _panel_for(latest: DataFrame, universe: DataFrame, metrics: list[dict]) -> DataFrame:
-    """Panel rows of the symbols whose latest fetches are given (every step is per symbol)."""
+    """Panel rows of the symbols whose latest fetches are given (every step is per symbol).
+
+    Metric names follow the full run's column rule; a mapped metric that these symbols lack
+    is NULL for them.
+    """
     long_rows = pl.explode_items(latest.filter(F.col("kind").isin(*STATEMENTS))).select(*pl.LONG_COLUMNS)
+    seen = pl.statement_metrics(long_rows)
     statements = {}
     for kind in STATEMENTS:
-        names = _mapped_vendor_names(metrics, kind)
-        wide = pl.wide_statement(long_rows, kind, names)
-        statements[kind] = wide
+        mapped = [vendor_column(m["vendor_name"]) for m in metrics if m["statement"] == kind]
+        wide = pl.wide_statement(long_rows, kind, [m for m in seen[kind] if vendor_column(m) in mapped])
+        statements[kind] = wide.withColumns({c: F.lit(None).cast("double") for c in mapped if c not in wide.columns})
     symbols = latest.select("symbol").distinct()
     profiles = pl.profiles_from_latest(latest, universe.join(symbols, "symbol", "left_semi"))
     return panel_plan.build_panel(panel_plan.PanelInputs(statements, profiles, metrics))
 
 
-def _bucket_overwrite(spark: SparkSession, df: DataFrame, table: str, scratch: str, buckets: int) -> None:
-    """Replace the partitions of ``table`` present in ``df`` (staged first, as ``df`` may
-    read ``table`` itself)."""
-    df.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(scratch)
-    (
-        spark.read.parquet(scratch).repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-    )
-
-
 def incremental_refresh(
     spark: SparkSession,
     payloads: DataFrame,
@@ -171,65 +176,44 @@ def incremental_refresh(
 
     ``landed_until`` is in epoch microseconds. Symbols with a new usable fetch get all their
     panel, dimension and fact rows rebuilt from the current latest fetches and replaced as a
-    unit; other symbols are untouched. Every table is partitioned by a hash bucket of the
-    symbol and only the buckets holding changed symbols are rewritten. Returns False when
-    this cut-off was already applied; a batch interrupted midway is applied again in full,
-    which gives the same rows (ids of the rebuilt facts are new but stay distinct).
+    unit; other symbols are untouched, and a company left without rows disappears. Only the
+    buckets of changed symbols are rewritten, and all tables switch together. Returns False
+    when this cut-off was already applied; a batch that stopped midway has changed nothing
+    and is applied again.
     """
     metrics = metric_rows(metric_map)
-    base = f"{root.rstrip('/')}/{INCREMENTAL_GROUP}"
-    marker = storage.read_text(spark, f"{base}/_DONE")
-    done = json.loads(marker)["landed_until"] if marker else None
-    cutoff = int(landed_until)
+    store = BucketedTables(spark, f"{root.rstrip('/')}/{INCREMENTAL_GROUP}", buckets)
+    done, cutoff = store.applied, int(landed_until)
     if done is not None and cutoff <= done:
         return False
     landed = F.unix_micros("landed_at")
     window = landed <= F.lit(cutoff)
     if done is not None:
         window = window & (landed > F.lit(done))
-    scratch = f"{base}/_staging/{storage.new_version()}"
+    scratch = f"{store.root}/_staging/{store.version}"
     batch = pl.latest_fetches(pl.usable(pl.classify(payloads.filter(window), universe), pl.KINDS))
-    batch.write.mode("overwrite").parquet(f"{scratch}/batch")
-    batch = spark.read.parquet(f"{scratch}/batch")
-    affected = batch.select("symbol").distinct().withColumn("bucket", symbol_bucket(buckets))
-    touched = [r["bucket"] for r in affected.select("bucket").distinct().collect()]
-    if not touched:
-        storage.write_text(spark, f"{base}/_DONE", json.dumps({"landed_until": cutoff}))
-        return True
-
-    def table(name: str) -> str:
-        return f"{base}/{name}"
-
-    def previous(name: str) -> DataFrame | None:
-        if done is None or not storage.path_exists(spark, table(name)):
-            return None
-        return spark.read.parquet(table(name)).filter(F.col("bucket").isin(*touched)).drop("bucket")
-
-    old_latest = previous("latest_fetches")
-    latest = batch if old_latest is None else pl.latest_fetches(old_latest.unionByName(batch))
-    _bucket_overwrite(spark, latest, table("latest_fetches"), f"{scratch}/latest", buckets)
-    latest = spark.read.parquet(table("latest_fetches")).filter(F.col("bucket").isin(*touched)).drop("bucket")
-    changed = affected.select("symbol")
-    fresh = _panel_for(latest.join(changed, "symbol", "left_semi"), universe, metrics)
-    fresh.write.mode("overwrite").parquet(f"{scratch}/fresh")
-    fresh = spark.read.parquet(f"{scratch}/fresh")
-
-    def keep(df: DataFrame | None) -> DataFrame | None:
-        return None if df is None else df.join(changed, "symbol", "left_anti")
-
-    new_fin = warehouse.financials_fact(fresh)
-    if storage.path_exists(spark, table("financials")):
-        top = spark.read.parquet(table("financials")).agg(F.max("id")).collect()[0][0]
-        new_fin = new_fin.withColumn("id", F.col("id") + F.lit(0 if top is None else top + 1))
-    for name, fresh_rows in [
-        ("master_panel", fresh.select(*PANEL_COLUMNS)),
-        ("companies", warehouse.companies_dim(fresh)),
-        ("financials", new_fin),
-    ]:
-        kept = keep(previous(name))
-        rows = fresh_rows if kept is None else kept.unionByName(fresh_rows)
-        _bucket_overwrite(spark, rows, table(name), f"{scratch}/{name}", buckets)
-    storage.write_text(spark, f"{base}/_DONE", json.dumps({"landed_until": cutoff}))
+    batch.write.parquet(f"{scratch}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{scratch}/batch")
+    touched = store.touched(batch)
+    if touched:
+        changed = batch.select("symbol").distinct()
+        old = store.read("latest_fetches", touched)
+        store.replace("latest_fetches", batch if old is None else pl.latest_fetches(old.unionByName(batch)), touched)
+        latest = store.read("latest_fetches", touched).join(changed, "symbol", "left_semi")
+        fresh = _panel_for(latest, universe, metrics)
+        fresh.write.parquet(f"{scratch}/fresh")
+        fresh = spark.read.schema(fresh.schema).parquet(f"{scratch}/fresh")
+        facts, before = warehouse.financials_fact(fresh), store.read("financials")
+        if before is not None:
+            top = before.agg(F.max("id")).first()[0]
+            facts = facts.withColumn("id", F.col("id") + F.lit(0 if top is None else top + 1))
+        for name, rows in [
+            ("master_panel", fresh.select(*PANEL_COLUMNS)), ("companies", warehouse.companies_dim(fresh)), ("financials", facts),
+        ]:
+            old = store.read(name, touched)
+            kept = rows if old is None else old.join(changed, "symbol", "left_anti").unionByName(rows)
+            store.replace(name, kept, touched)
+    store.commit(cutoff)
     storage.remove_own(spark, scratch)
     return True
 
@@ -249,45 +233,28 @@ def landing_cutoffs(payloads: DataFrame, batches: int) -> list[int]:
 def read_incremental(spark: SparkSession, root: str, name: str = "master_panel") -> DataFrame:
     """A table kept by the incremental refresh: master_panel, companies, financials or
     latest_fetches."""
-    path = f"{root.rstrip('/')}/{INCREMENTAL_GROUP}/{name}"
-    if not storage.path_exists(spark, path):
+    df = BucketedTables(spark, f"{root.rstrip('/')}/{INCREMENTAL_GROUP}").read(name)
+    if df is None:
         raise FileNotFoundError(f"no incremental state under {root}")
-    df = spark.read.parquet(path).drop("bucket")
     return df.select(*PANEL_COLUMNS) if name == "master_panel" else df
 
 
 UPSERT_TABLE = "statement_items"
 
 
-def symbol_bucket(buckets: int) -> F.Column:
-    """Hash bucket of the symbol, the partition column of tables merged by company."""
-    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-
-
 def merge_statement_items(spark: SparkSession, root: str, items: DataFrame, buckets: int = 64) -> DataFrame:
     """Merge fetch items into the keyed long statement table under ``root``; returns it.
 
-    The table is partitioned by a hash bucket of the symbol. Only buckets that receive items
-    are read (partition pruning), merged with ``upsert_items`` and replaced (dynamic
-    partition overwrite), so a merge costs the size of the touched buckets, not the table.
-    Merging the same items again leaves the rows unchanged, so a merge interrupted midway
-    is repaired by running it again.
+    Only buckets that receive items are read, merged with ``upsert_items`` and replaced, so
+    a merge costs the size of the touched buckets, not the table. Merging the same items
+    again leaves the rows unchanged.
     """
-    table = f"{root.rstrip('/')}/{UPSERT_TABLE}"
-    version = storage.new_version()
-    scratch = f"{root.rstrip('/')}/_staging/{version}"
-    items.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(f"{scratch}/items")
-    new_items = spark.read.parquet(f"{scratch}/items")
-    if storage.path_exists(spark, table):
-        touched = [r["bucket"] for r in new_items.select("bucket").distinct().collect()]
-        current = spark.read.parquet(table).filter(F.col("bucket").isin(*touched))
-    else:
-        current = None
-    merged = pl.upsert_items(current, new_items).withColumn("bucket", symbol_bucket(buckets))
-    merged.write.mode("overwrite").parquet(f"{scratch}/merged")
-    (
-        spark.read.parquet(f"{scratch}/merged").repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-    )
+    store = BucketedTables(spark, f"{root.rstrip('/')}/{UPSERT_TABLE}", buckets)
+    scratch = f"{store.root}/_staging/{store.version}"
+    items.write.parquet(f"{scratch}/items")
+    new_items = spark.read.schema(items.schema).parquet(f"{scratch}/items")
+    touched = store.touched(new_items)
+    store.replace("items", pl.upsert_items(store.read("items", touched), new_items), touched)
+    store.commit()
     storage.remove_own(spark, scratch)
-    return spark.read.parquet(table).drop("bucket")
+    return store.read("items")

@@ -48,6 +48,15 @@ def read_universe(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UNIVERSE_SCHEMA).parquet(path)
 
 
+def is_object(payload: F.Column) -> F.Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Read as the only item of an array, so that text after the object is noticed.
+    """
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{OBJECT}>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull() & F.regexp_like(payload, F.lit(r"\}\s*$")), F.lit(False))
+
+
 def classify(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     """Payload rows with ``reason``: NULL for usable fetches, else the first reason to reject.
 
@@ -59,7 +68,7 @@ def classify(payloads: DataFrame, universe: DataFrame) -> DataFrame:
         F.when(F.col("_member").isNull(), F.lit("not_in_universe"))
         .when(~F.col("kind").isin(*KINDS) | F.col("kind").isNull(), F.lit("unknown_kind"))
         .when(F.coalesce(F.col("status") != "ok", F.lit(True)), F.lit("fetch_failed"))
-        .when(F.from_json(F.col("payload"), OBJECT).isNull(), F.lit("bad_json"))
+        .when(~is_object(F.col("payload")), F.lit("bad_json"))
     )
     return tagged.withColumn("reason", reason).drop("_member")
 
@@ -111,20 +120,10 @@ def collect_statements(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     return explode_items(latest).select(*LONG_COLUMNS)
 
 
-def statement_metrics(long_rows: DataFrame, max_metrics: int = 10_000) -> dict[str, list[str]]:
-    """Distinct metric names per statement kind, for the wide tables' columns.
-
-    This is the vendor's metric vocabulary (tens to hundreds of names), aggregated on the
-    cluster; its size is checked before it reaches the driver.
-    """
-    rows = (
-        long_rows.groupBy("statement", "metric").count().select("statement", "metric")
-        .limit(max_metrics + 1).collect()
-    )
-    if len(rows) > max_metrics:
-        raise ValueError(f"more than {max_metrics} distinct metrics")
+def statement_metrics(long_rows: DataFrame) -> dict[str, list[str]]:
+    """Distinct metric names per statement kind: the columns of the wide tables."""
     out: dict[str, list[str]] = {s: [] for s in STATEMENTS}
-    for r in rows:
+    for r in long_rows.select("statement", "metric").distinct().collect():
         out.setdefault(r["statement"], []).append(r["metric"])
     return {k: sorted(v) for k, v in out.items()}
 
@@ -163,7 +162,7 @@ def profiles_from_latest(latest: DataFrame, universe: DataFrame) -> DataFrame:
     parsed = info.select("symbol", F.from_json("payload", OBJECT).alias("_m"))
     joined = universe.select("symbol", "name").join(parsed, "symbol", "left")
     m = F.col("_m")
-    cap = F.element_at(m, F.lit("marketCap")).try_cast("decimal(38,6)")
+    cap = F.element_at(m, F.lit("marketCap")).try_cast("decimal(38,18)")
     whole = F.when(cap == F.floor(cap), cap.try_cast("long"))
     return joined.select(
         "symbol", "name",

@@ -20,15 +20,6 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     return {name: read_table(spark, source_dir, name) for name in RAW_TABLES}
 
 
-def metric_rows(metric_map: DataFrame, max_rows: int = 10_000) -> list[dict]:
-    """The metric map as a list of dicts on the driver.
-
-    The map is configuration (one row per mapped vendor metric), so it is bounded; the size
-    is checked before it is collected.
-    """
-    rows = metric_map.select("vendor_name", "column_name", "statement", "required").limit(
-        max_rows + 1
-    ).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"metric map has more than {max_rows} rows")
-    return [r.asDict() for r in rows]
+def metric_rows(metric_map: DataFrame) -> list[dict]:
+    """The metric map, which names the panel's columns, as a list of dicts on the driver."""
+    return [r.asDict() for r in metric_map.select("vendor_name", "column_name", "statement", "required").collect()]

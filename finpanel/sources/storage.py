@@ -91,48 +91,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p, _ = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def new_version() -> str:
     return uuid.uuid4().hex
 
 
-def pointer_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/_CURRENT"
-
-
-def version_path(root: str, name: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{name}/v={version}"
-
-
-def stage_table(
-    df: DataFrame,
-    root: str,
-    name: str,
-    version: str,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-) -> str:
-    """Write ``df`` as a new version of table ``name`` without making it current."""
-    path = version_path(root, name, version)
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
-
-
-def commit_tables(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make staged versions current: one atomic pointer per table."""
-    for name, version in versions.items():
-        write_text(spark, pointer_path(root, name), version)
-
-
 def commit_group(spark: SparkSession, root: str, group: str, version: str, names: list[str]) -> None:
     """Make a set of tables current together through one pointer for the whole group."""
     write_text(spark, f"{root.rstrip('/')}/{group}/_CURRENT", json.dumps({"version": version, "tables": names}))
@@ -144,23 +106,3 @@ def read_group_table(spark: SparkSession, root: str, group: str, name: str) -> D
         raise FileNotFoundError(f"no published version of {group}")
     version = json.loads(meta)["version"]
     return spark.read.parquet(f"{root.rstrip('/')}/{group}/v={version}/{name}")
-
-
-def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of table ``name`` and make it current."""
-    version = new_version()
-    stage_table(df, root, name, version, partition_by)
-    commit_tables(df.sparkSession, root, {name: version})
-    return version
-
-
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    return read_text(spark, pointer_path(root, name))
-
-
-def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The current version of a published table."""
-    version = current_version(spark, root, name)
-    if version is None:
-        raise FileNotFoundError(f"table {name} has no published version under {root}")
-    return spark.read.format(fmt).load(version_path(root, name, version.strip()))

@@ -6,67 +6,49 @@ Two streaming queries read the landing folder:
   stateful ``max_by`` aggregation (state in the checkpoint, so restarts resume exactly and
   lateness of any size is accepted; state holds one fetch per symbol and kind). Each
   micro-batch's updated winners replace that key's rows in the current statement table.
-  The table is partitioned by a hash bucket of the symbol, and a micro-batch rewrites only
-  the buckets it touches: their new content is staged from a partition-pruned read, then
-  those partitions alone are overwritten. Applying an epoch is idempotent (the new rows of
-  a key replace all its rows), so an epoch replayed after a stop gives the same table, and
-  the recorded epoch skips epochs already applied.
+  The table is kept in hash buckets of the symbol: a micro-batch writes the new content of
+  the buckets it touches and switches the table's manifest, together with the epoch's
+  number, so an epoch replayed after a stop is applied once.
 - *rejects*: unusable payload rows go to an append-only quarantine with the file sink's
   exactly-once commit log.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finpanel.plans.refresh import symbol_bucket
 from finpanel.schema import STATEMENTS
 from finpanel.sources import payloads as pl
 from finpanel.sources import storage
+from finpanel.sources.bucketed import BucketedTables
 
 CURRENT = "current"
 
 
-def _meta(spark: SparkSession, root: str) -> dict | None:
-    text = storage.read_text(spark, f"{root.rstrip('/')}/{CURRENT}/_EPOCH")
-    return json.loads(text) if text else None
-
-
-def _table(root: str) -> str:
-    return f"{root.rstrip('/')}/{CURRENT}/statements"
+def _store(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTables:
+    return BucketedTables(spark, f"{root.rstrip('/')}/{CURRENT}", buckets)
 
 
 def _apply_epoch(root: str, buckets: int):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        meta = _meta(spark, root)
-        if meta is not None and meta["epoch"] >= epoch_id:
+        store = _store(spark, root, buckets)
+        if store.applied is not None and store.applied >= epoch_id:
             return  # this epoch was already applied before a restart
-        base = f"{root.rstrip('/')}/{CURRENT}/staging/epoch={epoch_id:012d}"
+        scratch = f"{store.root}/_staging/{store.version}"
         winners = batch.select("symbol", "kind", "_w.fetch_id", "_w.fetched_at", "_w.payload")
-        winners.withColumn("bucket", symbol_bucket(buckets)).write.mode("overwrite").parquet(f"{base}/updated")
-        updated = spark.read.parquet(f"{base}/updated")
-        touched = [r["bucket"] for r in updated.select("bucket").distinct().collect()]
-        fresh = pl.explode_items(updated.filter(F.col("kind").isin(*STATEMENTS)), keep=["bucket"]).select(
-            *pl.LONG_COLUMNS, "bucket"
-        )
-        if meta is None:
-            rows = fresh
-        else:
-            prev = spark.read.parquet(_table(root)).filter(F.col("bucket").isin(*touched))
+        winners.write.parquet(f"{scratch}/updated")
+        updated = spark.read.schema(winners.schema).parquet(f"{scratch}/updated")
+        touched = store.touched(updated)
+        rows = pl.explode_items(updated.filter(F.col("kind").isin(*STATEMENTS))).select(*pl.LONG_COLUMNS)
+        old = store.read("statements", touched)
+        if old is not None:
             keys = updated.select("symbol", F.col("kind").alias("statement"))
-            rows = prev.join(keys, ["symbol", "statement"], "left_anti").unionByName(fresh)
-        rows.write.mode("overwrite").parquet(f"{base}/rows")
-        staged = spark.read.parquet(f"{base}/rows")
-        (
-            staged.repartition("bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_table(root))
-        )
-        storage.write_text(spark, f"{root.rstrip('/')}/{CURRENT}/_EPOCH", json.dumps({"epoch": epoch_id}))
-        storage.remove_own(spark, base)
+            rows = old.join(keys, ["symbol", "statement"], "left_anti").unionByName(rows)
+        store.replace("statements", rows, touched)
+        store.commit(epoch_id)
+        storage.remove_own(spark, scratch)
 
     return apply
 
@@ -116,9 +98,10 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 def current_statements(spark: SparkSession, output_root: str) -> DataFrame:
     """The current long statement rows the stream has produced."""
-    if _meta(spark, output_root) is None:
+    rows = _store(spark, output_root).read("statements")
+    if rows is None:
         return spark.createDataFrame([], "symbol string, statement string, fiscal_year date, metric string, value double")
-    return spark.read.parquet(_table(output_root)).select(*pl.LONG_COLUMNS)
+    return rows.select(*pl.LONG_COLUMNS)
 
 
 def quarantined(spark: SparkSession, output_root: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from finpanel import jobs
 from finpanel.plans import publish, refresh
 from finpanel.schema import PANEL_COLUMNS, PANEL_DDL
-from finpanel.sources import csv, payloads as pl
+from finpanel.sources import csv, payloads as pl, storage
+from finpanel.sources.bucketed import BucketedTables
 from finpanel.sources.raw import read_table
 
 from compare import assert_same_rows
@@ -146,3 +147,68 @@ def test_keyed_merge_is_idempotent(spark, sf0001):
     once = sorted(tuple(r) for r in refresh.merge_statement_items(spark, root, items).select(*cols).collect())
     twice = sorted(tuple(r) for r in refresh.merge_statement_items(spark, root, items).select(*cols).collect())
     assert once == twice and len(once) > 0
+
+
+# Payload rows invented for the tests below: one company whose later fetch is empty.
+def _landed(spark, rows):
+    from datetime import datetime
+
+    day = [datetime(2024, 1, d) for d in range(1, 6)]
+    return spark.createDataFrame(
+        [(i, s, "income", "ok", body, day[d], day[d]) for i, (s, body, d) in enumerate(rows)], pl.PAYLOAD_SCHEMA
+    )
+
+
+BODY = '{"2023-12-31": {"Total Revenue": 5.0, "Net Income": 1.0}}'
+
+
+def test_bucketed_tables_drop_emptied_buckets_and_ignore_a_stopped_batch(spark):
+    root = _fresh_dir()
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "symbol string, x int")
+    store = BucketedTables(spark, root)
+    store.replace("t", rows, store.touched(rows))
+    assert BucketedTables(spark, root).read("t") is None  # a stop before the switch
+    store.commit(1)
+    later = BucketedTables(spark, root)
+    later.replace("t", rows.limit(0), later.touched(rows.filter("symbol = 'A'")))
+    assert BucketedTables(spark, root).read("t").count() == 2
+    later.commit(2)
+    assert [r.symbol for r in BucketedTables(spark, root).read("t").collect()] == ["B"]
+
+
+def test_incremental_refresh_forgets_companies_without_rows(spark, sf0001):
+    payloads, universe, metric_map = _collect_inputs(spark, sf0001)
+    symbol = universe.orderBy("symbol").first()["symbol"]
+    landed = _landed(spark, [(symbol, "{}", 0), (symbol, BODY, 1), (symbol, "{}", 2)])
+    root = _fresh_dir()
+    for cut in sorted(r[0] for r in landed.select(F.unix_micros("landed_at")).collect()):
+        refresh.incremental_refresh(spark, landed, universe, metric_map, root, cut)
+    assert refresh.read_incremental(spark, root, "latest_fetches").count() == 1
+    assert refresh.read_incremental(spark, root).count() == 0
+
+
+def test_end_to_end_takes_in_new_payloads(spark, sf0001):
+    payloads, universe, metric_map = _collect_inputs(spark, sf0001)
+    root = _fresh_dir()
+
+    def panel_rows(landed):
+        counts = refresh.end_to_end_refresh(spark, landed, universe, metric_map, root).collect()
+        return {r["table_name"]: r["rows"] for r in counts}["master_panel"]
+
+    first = panel_rows(payloads.filter(F.xxhash64("symbol") % 2 == 0))
+    assert panel_rows(payloads) > first
+
+
+def test_domain_violations_are_recorded(spark, sf0001):
+    root = _fresh_dir()
+    bad = jobs.master_panel(spark, sf0001).withColumn("roe", F.lit(123456.0))
+    publish.load_warehouse(bad, root)
+    assert storage.read_group_table(spark, root, publish.WAREHOUSE, "domain_audit").count() >= bad.count() > 0
+
+
+def test_payload_must_be_one_json_object(spark):
+    # Texts invented to be almost JSON.
+    texts = ['{"a":1}', ' {"a":{"b":null}}\n', '{}', '{"a":1} x', "{'a':1}", '{"a":1}]', '[{"a":1}]', '{"a":1},{"b":2}', "", None, '{"a":']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = rows.select("i", pl.is_object(F.col("t")).alias("ok")).filter("ok").collect()
+    assert sorted(r.i for r in good) == [0, 1, 2]
