@@ -40,6 +40,13 @@ def master_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.publish_panel(_inputs(spark, source_dir), run_dir(spark, "master_panel"))
 
 
+def panel_build_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What one build of the panel kept and dropped: rows, companies, years and dropped rows."""
+    root = run_dir(spark, "panel_build_report")
+    refresh.publish_panel(_inputs(spark, source_dir), root)
+    return refresh.read_group(spark, root, refresh.PANEL_GROUP, "panel_summary")
+
+
 def kpi_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve same-period KPI ratios of every panel row."""
     return panel_plan.ratio_view(_inputs(spark, source_dir))
