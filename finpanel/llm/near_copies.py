@@ -7,14 +7,15 @@ they are compared first; where many classes are alike, neighbours simply agree o
 values, so the depth adapts to each region and no bucket is ever expanded into pairs.
 
 Pairs whose signatures look similar enough are confirmed on the full sets. The first pass
-confirms each class's most similar partner and its smallest likely one, which joins most
-groups; the second pass confirms every pair that still runs between two groups. A pair
-inside a group cannot change the result and is not confirmed.
+over the forest confirms each class's most similar partner and its smallest likely one,
+which joins most groups. The second pass sorts only classes that have a partner, each with
+its group, and confirms every pair that still runs between two groups. A pair inside a group
+cannot change the result, so it is never written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -80,17 +81,29 @@ def _needed(pairs: pd.DataFrame) -> pd.DataFrame:
     return pairs[keep]
 
 
-def _neighbours(least: float):
-    """Pairs among sorted forest rows that share a prefix and look at least ``least`` similar."""
+def _closest(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Each end's most similar partner and its smallest likely one, as (a, b, alike)."""
+    both = pd.concat([pairs, pairs.rename(columns={"a": "b", "b": "a"})])
+    nearest = both.sort_values(["alike", "b"]).drop_duplicates("a", keep="last")
+    likely = both[both["alike"] >= LIKELY].sort_values("b").drop_duplicates("a")
+    return pd.concat([nearest, likely])
+
+
+def _neighbours(least: float, pick: Callable[[pd.DataFrame], pd.DataFrame]):
+    """Pairs among sorted forest rows that share a prefix and look at least ``least`` similar.
+
+    Rows of one group are not paired. ``pick`` chooses which pairs of a batch are returned.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = np.empty(0, np.int64)
+        keys, roots = np.empty(0, np.int64), np.empty(0, np.int64)
         orders, sketches = np.empty((0, DEPTH + 1), np.uint8), np.empty((0, HASHES // 2), np.uint8)
         for batch in batches:
             if not len(batch):
                 continue
             fresh = len(keys)
             keys = np.concatenate([keys, batch["set_key"].to_numpy(np.int64)])
+            roots = np.concatenate([roots, batch["root"].to_numpy(np.int64)])
             orders = np.concatenate([orders, np.frombuffer(b"".join(batch["position"]), np.uint8).reshape(-1, DEPTH + 1)])
             sketches = np.concatenate(
                 [sketches, np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, HASHES // 2)]
@@ -98,6 +111,7 @@ def _neighbours(least: float):
             near = []
             for gap in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
                 right = np.arange(max(fresh, gap), len(keys))
+                right = right[roots[right] != roots[right - gap]]
                 right = right[(orders[right, :MIN_PREFIX + 1] == orders[right - gap, :MIN_PREFIX + 1]).all(axis=1)]
                 differ = sketches[right] ^ sketches[right - gap]
                 same = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
@@ -106,8 +120,9 @@ def _neighbours(least: float):
                 a, b = keys[right[take]], keys[right[take] - gap]
                 near.append(pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "alike": alike[take]}))
             if near:
-                yield _needed(pd.concat(near))
-            keys, orders, sketches = keys[-NEIGHBOURS:], orders[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
+                yield pick(pd.concat(near))
+            keys, roots = keys[-NEIGHBOURS:], roots[-NEIGHBOURS:]
+            orders, sketches = orders[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
 
     return run
 
@@ -146,15 +161,22 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         first.alias("first"), F.any_value("positions").alias("positions"), F.any_value("sketch").alias("sketch"),
     ))
 
-    forest = classes.select("set_key", "sketch", F.explode("positions").alias("position"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = written(
-        forest.repartitionByRange(parts, "position", "set_key").sortWithinPartitions("position", "set_key")
-        .mapInPandas(_neighbours(percent / 100 - SLACK), "a long, b long, alike double")
-        .groupBy("a", "b").agg(F.max("alike").alias("alike"))
-    )
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    def forest_pairs(some: DataFrame, pick: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+        forest = some.select("set_key", "root", "sketch", F.explode("positions").alias("position"))
+        return (
+            forest.repartitionByRange(parts, "position", "set_key").sortWithinPartitions("position", "set_key")
+            .mapInPandas(_neighbours(percent / 100 - SLACK, pick), "a long, b long, alike double")
+        )
+
+    partners = forest_pairs(classes.withColumn("root", F.col("set_key")), _closest).groupBy("a").agg(
+        F.max_by("b", F.struct("alike", "b")).alias("nearest"),
+        F.min(F.when(F.col("alike") >= LIKELY, F.col("b"))).alias("likely"),
+    ).select("a", F.explode(F.array("nearest", "likely")).alias("b")).filter("b is not null")
+    partners = written(partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    ends = partners.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     wanted = classes.join(ends, "set_key").select("set_key", "first.doc_id", "first.text_key")
     texts = written(
         docs.withColumn("text_key", F.xxhash64("text")).alias("d")
@@ -165,24 +187,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     def confirmed(some: DataFrame) -> DataFrame:
         left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("right"))
-        joined = some.select("a", "b").join(left, "a").join(right, "b")
+        spread = some.select("a", "b").repartition(parts, "a", "b")  # few bytes, but much work each
+        joined = spread.join(left, "a").join(right, "b")
         return joined.filter(_similar(width, percent)("left", "right")).select("a", "b")
 
-    both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike"))
-    partners = both.groupBy("a").agg(
-        F.max_by("b", F.struct("alike", "b")).alias("nearest"),
-        F.min(F.when(F.col("alike") >= LIKELY, F.col("b"))).alias("likely"),
-    ).select("a", F.explode(F.array("nearest", "likely")).alias("b")).filter("b is not null")
-    partners = partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     groups = written(components(confirmed(partners)))
 
-    def root_of(side: str) -> DataFrame:
-        return groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-
-    open_pairs = (
-        pairs.join(partners, ["a", "b"], "left_anti").join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-        .filter("coalesce(a_root, a) != coalesce(b_root, b)")
+    linked = (
+        classes.join(ends, "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("root", F.coalesce("root", "set_key"))
     )
+    open_pairs = forest_pairs(linked, _needed).select("a", "b").distinct().join(partners, ["a", "b"], "left_anti")
     more = confirmed(open_pairs)
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
