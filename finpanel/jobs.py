@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from finpanel.operators import clean as clean_ops
 from finpanel.operators import quality, warehouse
-from finpanel.plans import dashboard, extras, publish, refresh
+from finpanel.plans import dashboard, extras, history, publish, refresh
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import reports
-from finpanel.schema import STATEMENT_TABLES
+from finpanel.schema import GROWTH_KPIS, STATEMENT_TABLES
 from finpanel.sources import csv, storage
 from finpanel.sources import payloads as pl
 from finpanel.sources.raw import read_raw_tables, read_table
@@ -26,9 +26,13 @@ def _inputs(spark: SparkSession, source_dir: str) -> panel_plan.PanelInputs:
     return panel_plan.PanelInputs.read(spark, source_dir)
 
 
-def panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned 40-column company-by-period panel with 15 KPIs (lazy, not written)."""
-    return panel_plan.build_panel(_inputs(spark, source_dir))
+def panel(spark: SparkSession, source_dir: str, growth: bool = True) -> DataFrame:
+    """The cleaned company-by-period panel, not written.
+
+    Growth sorts all rows into a checkpoint while the plan is built; without it the panel
+    lacks the three growth columns and stays lazy.
+    """
+    return panel_plan.build_panel(_inputs(spark, source_dir), growth=growth)
 
 
 def master_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def sparse_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def companies_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company dimension: one row per symbol surviving in the panel."""
-    return warehouse.companies_dim(panel(spark, source_dir))
+    return warehouse.companies_dim(panel(spark, source_dir, growth=False))
 
 
 def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,16 +81,27 @@ def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.financials_fact(panel(spark, source_dir))
 
 
-def enriched_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def plain_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with name and sector but no growth, for reports that read them once."""
+    return warehouse.financials_fact(panel(spark, source_dir, growth=False), keep=("name", "sector"))
+
+
+def enriched_facts(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Fact rows with the dimension's name and sector, materialised once.
 
+    With ``columns`` only the keys, name, sector and those columns are materialised, and
+    growth is computed only if it is among them.
+
     Both fields come from the same panel rows, whose profile fields equal the dimension's,
     so they are carried along instead of joining the dimension back. The reports use the
     facts in several branches (latest keys, peer groups, histograms), so the facts are
     checkpointed to the shared folder: the statement joins run once, not once per branch,
     and a lost executor does not send the reports back to the raw tables.
     """
-    facts = warehouse.financials_fact(panel(spark, source_dir), keep=("name", "sector"))
+    growth = columns is None or any(g in columns for g in GROWTH_KPIS)
+    facts = warehouse.financials_fact(panel(spark, source_dir, growth), keep=("name", "sector"))
+    if columns is not None:
+        facts = facts.select("id", "symbol", "fiscal_year", "fiscal_year_int", "name", "sector", *columns)
     return storage.checkpoint(facts)
 
 
@@ -106,7 +121,7 @@ def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sector_profitability_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest net margin ranked within each sector beside the sector mean."""
-    return reports.sector_profitability_rank(enriched_facts(spark, source_dir))
+    return reports.sector_profitability_rank(enriched_facts(spark, source_dir, ["net_margin"]))
 
 
 def revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,17 +151,17 @@ def sector_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_margin_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest net margins of each year."""
-    return reports.top_margin_per_year(enriched_facts(spark, source_dir))
+    return reports.top_margin_per_year(enriched_facts(spark, source_dir, ["net_margin", "revenue"]))
 
 
 def debt_risk_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest leverage flagged against the sector-year mean."""
-    return reports.debt_risk_flags(enriched_facts(spark, source_dir))
+    return reports.debt_risk_flags(enriched_facts(spark, source_dir, ["debt_to_equity"]))
 
 
 def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debt bands for every company-period against its sector-year mean."""
-    return reports.debt_risk_flags_all_years(enriched_facts(spark, source_dir))
+    return reports.debt_risk_flags_all_years(enriched_facts(spark, source_dir, ["debt_to_equity"]))
 
 
 # Quality ----------------------------------------------------------------------------------
@@ -155,7 +170,7 @@ def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame
 
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct companies and the sorted years of the panel."""
-    return quality.panel_summary(panel(spark, source_dir))
+    return quality.panel_summary(panel(spark, source_dir, growth=False))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,7 +180,7 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each of the three sanity rules."""
-    return quality.sanity_checks(panel(spark, source_dir))
+    return quality.sanity_checks(panel(spark, source_dir, growth=False))
 
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +191,7 @@ def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel companies without a company profile."""
-    return quality.orphan_audit(panel(spark, source_dir), read_table(spark, source_dir, "company_profiles"))
+    return quality.orphan_audit(panel(spark, source_dir, growth=False), read_table(spark, source_dir, "company_profiles"))
 
 
 def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +223,7 @@ def unmatched_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per company: year span, period count and missing years in the panel."""
-    return quality.panel_coverage(panel(spark, source_dir))
+    return quality.panel_coverage(panel(spark, source_dir, growth=False))
 
 
 def unparsed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,37 +296,37 @@ def universe_fetch_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_headline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures over each company's latest period."""
-    return dashboard.headline(enriched_facts(spark, source_dir))
+    return dashboard.headline(enriched_facts(spark, source_dir, ["revenue", "net_margin", "roe", "debt_to_equity"]))
 
 
 def dash_revenue_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revenue of each company."""
-    return dashboard.revenue_by_company(enriched_facts(spark, source_dir))
+    return dashboard.revenue_by_company(enriched_facts(spark, source_dir, ["revenue"]))
 
 
 def dash_sector_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sector's share of total latest revenue."""
-    return dashboard.sector_revenue_share(enriched_facts(spark, source_dir))
+    return dashboard.sector_revenue_share(enriched_facts(spark, source_dir, ["revenue"]))
 
 
 def dash_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue per year."""
-    return dashboard.revenue_trend(enriched_facts(spark, source_dir))
+    return dashboard.revenue_trend(plain_facts(spark, source_dir))
 
 
 def dash_margin_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross, net and free-cash-flow margins of each latest row, long form."""
-    return dashboard.margin_comparison(enriched_facts(spark, source_dir))
+    return dashboard.margin_comparison(enriched_facts(spark, source_dir, ["gross_margin", "net_margin", "fcf_margin"]))
 
 
 def dash_sector_vs_overall_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean latest net margin per sector against the overall mean."""
-    return dashboard.sector_vs_overall_margin(enriched_facts(spark, source_dir))
+    return dashboard.sector_vs_overall_margin(enriched_facts(spark, source_dir, ["net_margin"]))
 
 
 def dash_revenue_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revenue against latest net margin per company."""
-    return dashboard.revenue_vs_margin(enriched_facts(spark, source_dir))
+    return dashboard.revenue_vs_margin(enriched_facts(spark, source_dir, ["revenue", "net_margin"]))
 
 
 def dash_sector_growth_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +336,7 @@ def dash_sector_growth_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_leverage_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Traffic-light leverage status of each latest row."""
-    return dashboard.leverage_status(enriched_facts(spark, source_dir))
+    return dashboard.leverage_status(enriched_facts(spark, source_dir, ["debt_to_equity"]))
 
 
 def dash_health_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,7 +346,7 @@ def dash_health_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_liquidity_vs_leverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest current ratio against latest debt-to-equity per company."""
-    return dashboard.liquidity_vs_leverage(enriched_facts(spark, source_dir))
+    return dashboard.liquidity_vs_leverage(enriched_facts(spark, source_dir, ["current_ratio", "debt_to_equity"]))
 
 
 def dash_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,7 +447,7 @@ def statement_upsert(spark: SparkSession, source_dir: str, batches: int = 3) ->
 
 def leverage_vs_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debt-to-equity of every company-period relative to its sector's all-years mean."""
-    return extras.leverage_vs_sector(enriched_facts(spark, source_dir))
+    return extras.leverage_vs_sector(enriched_facts(spark, source_dir, ["debt_to_equity"]))
 
 
 def peer_relative_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,12 +457,12 @@ def peer_relative_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct companies per sector and year."""
-    return extras.approx_company_count(enriched_facts(spark, source_dir))
+    return extras.approx_company_count(plain_facts(spark, source_dir))
 
 
 def approx_margin_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate net-margin quartiles per sector and year."""
-    return extras.approx_margin_quartiles(enriched_facts(spark, source_dir))
+    return extras.approx_margin_quartiles(plain_facts(spark, source_dir))
 
 
 def panel_schema_drift_union(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,3 +484,28 @@ def fetch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of facts with each KPI present, per sector and year."""
     return quality.kpi_completeness(enriched_facts(spark, source_dir))
+
+
+def like_for_like_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth per sector and year over companies reporting in both years."""
+    return extras.like_for_like_revenue(enriched_facts(spark, source_dir, ["revenue"]))
+
+
+# History ----------------------------------------------------------------------------------
+
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of each company's profile with the time each one held."""
+    return history.profile_history(*_payload_inputs(spark, source_dir))
+
+
+def point_in_time_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel as it was known at the end of each month in which payloads landed."""
+    metric_map = read_table(spark, source_dir, "metric_map")
+    return history.point_in_time_panel(*_payload_inputs(spark, source_dir), metric_map, run_dir(spark, "point_in_time"))
+
+
+def risk_flag_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies whose debt risk flag changed from one month to the next."""
+    payloads, universe = _payload_inputs(spark, source_dir)
+    panels = point_in_time_panel(spark, source_dir)
+    return history.risk_flag_changes(panels, history.landing_months(payloads), universe)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from finpanel.functions.rounding import ratio_round
 from finpanel.schema import KPIS
 
 
@@ -76,3 +77,32 @@ def union_batches(batches: list[DataFrame]) -> DataFrame:
     if not batches:
         raise ValueError("no batches to union")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
+
+
+def like_for_like_revenue(facts: DataFrame) -> DataFrame:
+    """Revenue growth per sector and year over the companies that report in both years.
+
+    A company's revenue in a year is that of its latest period end in the year, and only if
+    all facts of that date agree on one value; so exact repeats count once.
+    """
+    rows = facts.select("symbol", "sector", F.col("fiscal_year_int").cast("int").alias("year"), "fiscal_year", "revenue")
+    per_date = rows.groupBy("symbol", "sector", "year", "fiscal_year").agg(
+        F.min("revenue").alias("low"), F.max("revenue").alias("high"),
+        (F.count("revenue") == F.count(F.lit(1))).alias("complete"),
+    )
+    agreed = F.when(F.col("complete") & (F.col("low") == F.col("high")), F.col("low"))
+    yearly = (
+        per_date.groupBy("symbol", "sector", "year").agg(F.max_by(agreed, "fiscal_year").alias("revenue"))
+        .filter("revenue is not null")
+    )
+    prior = yearly.select("symbol", (F.col("year") + 1).alias("year"), F.col("revenue").alias("prior"))
+    now, then = (F.sum(F.col(c).cast("decimal(28,0)")) for c in ("revenue", "prior"))
+    sums = yearly.join(prior, ["symbol", "year"]).groupBy("sector", "year").agg(
+        F.count(F.lit(1)).alias("companies"), now.alias("revenue"), then.alias("prior_revenue"),
+    )
+    change = (F.col("revenue") - F.col("prior_revenue")) * 100
+    return sums.select(
+        "sector", "year", "companies", F.col("revenue").try_cast("long").alias("revenue"),
+        F.col("prior_revenue").try_cast("long").alias("prior_revenue"),
+        ratio_round(change, F.col("prior_revenue"), 2).alias("growth_pct"),
+    )

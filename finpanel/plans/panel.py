@@ -78,15 +78,15 @@ def sparse_rows(inputs: PanelInputs, threshold: float = 0.6) -> DataFrame:
     )
 
 
-def kept_rows(inputs: PanelInputs, threshold: float = 0.6) -> DataFrame:
+def with_ratios(merged_rows: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Merged rows that pass the sparse-row rule, with the year and the twelve ratios."""
-    df = merged(inputs).filter(~sparse_condition(NON_KEY, threshold))
+    df = merged_rows.filter(~sparse_condition(NON_KEY, threshold))
     return df.select("*", F.year("fiscal_year").alias("fiscal_year_int"), *ratio_columns())
 
 
-def unrounded_panel(inputs: PanelInputs, threshold: float = 0.6, fill_gaps: bool = True) -> DataFrame:
-    """Panel rows after the sparse-row rule with year, ratios and growth, not yet rounded."""
-    return add_growth(kept_rows(inputs, threshold), fill_gaps=fill_gaps)
+def kept_rows(inputs: PanelInputs) -> DataFrame:
+    """The panel's rows with the year and the twelve ratios, not yet rounded."""
+    return with_ratios(merged(inputs))
 
 
 def rounded(columns: list[str], types: dict) -> list[F.Column]:
@@ -97,11 +97,21 @@ def rounded(columns: list[str], types: dict) -> list[F.Column]:
     ]
 
 
-def build_panel(inputs: PanelInputs, threshold: float = 0.6, fill_gaps: bool = True) -> DataFrame:
-    """The 40-column panel, every double rounded half to even at four places."""
-    df = unrounded_panel(inputs, threshold, fill_gaps)
+def finished_panel(merged_rows: DataFrame, threshold: float = 0.6, growth: bool = True) -> DataFrame:
+    """Merged rows turned into the panel, every double rounded half to even at four places."""
+    df = with_ratios(merged_rows, threshold)
+    if growth:
+        df = add_growth(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*rounded(PANEL_COLUMNS, types))
+    return df.select(*rounded([c for c in PANEL_COLUMNS if c in types], types))
+
+
+def build_panel(inputs: PanelInputs, threshold: float = 0.6, growth: bool = True) -> DataFrame:
+    """The 40-column panel; without ``growth`` it lacks the three growth columns.
+
+    Growth needs a sort of all rows, so jobs that do not use it should leave it out.
+    """
+    return finished_panel(merged(inputs), threshold, growth)
 
 
 def ratio_view(inputs: PanelInputs) -> DataFrame:
@@ -131,16 +141,19 @@ class PanelBuildReport:
 def write_panel(inputs: PanelInputs, path: str, threshold: float = 0.6) -> PanelBuildReport:
     """Build the panel, write it to ``path`` (replacing earlier output) and validate it.
 
-    Validation reads the written panel, so it is a second, cheap pass over a small table
-    instead of a second run of the statement joins. Checks report and never stop the job.
+    The merged rows are written once beside the panel; the panel and the count of dropped
+    rows both start from them. Validation reads the written panel. Checks report and never
+    stop the job.
     """
     from finpanel.operators import quality
 
     spark = inputs.profiles.sparkSession
-    build_panel(inputs, threshold).write.mode("overwrite").parquet(path)
+    merged(inputs).write.mode("overwrite").parquet(f"{path}_merged")
+    rows = spark.read.parquet(f"{path}_merged")
+    finished_panel(rows, threshold).write.mode("overwrite").parquet(path)
     panel = spark.read.parquet(path)
     summary = quality.panel_summary(panel).first()
-    dropped = sparse_rows(inputs, threshold).count()
+    dropped = rows.filter(sparse_condition(NON_KEY, threshold)).count()
     return PanelBuildReport(
         rows=summary["rows"], companies=summary["companies"], years=list(summary["years"]),
         dropped_rows=dropped, null_profile=quality.null_profile(panel),

@@ -15,8 +15,8 @@ from finpanel.operators import warehouse
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import publish
 from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS, vendor_column
+from finpanel.sources import csv, storage
 from finpanel.sources import payloads as pl
-from finpanel.sources import storage
 from finpanel.sources.bucketed import BucketedTables
 from finpanel.sources.raw import metric_rows
 
@@ -96,6 +96,18 @@ def publish_panel(inputs: panel_plan.PanelInputs, root: str) -> DataFrame:
     return spark.read.parquet(_group_path(root, PANEL_GROUP, version, "master_panel"))
 
 
+def refresh_from_csv(spark: SparkSession, source_dir: str, metric_map: DataFrame, root: str) -> DataFrame:
+    """Panel and warehouse tables under ``root`` from a folder of raw CSV files; returns the panel.
+
+    The folder holds the three statement tables and ``company_info.csv``. Missing required
+    columns stop the run before anything is written.
+    """
+    tables = csv.read_raw_csv(spark, source_dir) | {"metric_map": metric_map}
+    panel = publish_panel(panel_plan.PanelInputs.from_tables(tables), root)
+    publish.load_warehouse(panel, root)
+    return panel
+
+
 def end_to_end_refresh(
     spark: SparkSession, payloads: DataFrame, universe: DataFrame, metric_map: DataFrame, root: str,
     strict: bool = False,

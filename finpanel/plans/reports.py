@@ -195,6 +195,11 @@ def _flagged(rows: DataFrame, peers: DataFrame) -> DataFrame:
     return rows.filter(F.col("sector").isNotNull()).join(peers, ["sector", "fiscal_year_int"], "inner")
 
 
+def latest_debt_flags(facts: DataFrame) -> DataFrame:
+    """The debt flag and its figures for each latest fact, with its period end."""
+    return _flagged(latest_rows(facts), debt_peers(facts)).select("symbol", "fiscal_year", *flag_columns())
+
+
 def debt_risk_flags(facts: DataFrame) -> DataFrame:
     """Latest leverage against the mean debt-to-equity of the sector in that year.
 

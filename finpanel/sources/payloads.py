@@ -161,17 +161,20 @@ def profiles_from_latest(latest: DataFrame, universe: DataFrame) -> DataFrame:
     info = latest.filter(F.col("kind") == "info")
     parsed = info.select("symbol", F.from_json("payload", OBJECT).alias("_m"))
     joined = universe.select("symbol", "name").join(parsed, "symbol", "left")
-    m = F.col("_m")
+    return joined.select("symbol", "name", *profile_columns(F.col("_m")))
+
+
+def profile_columns(m: F.Column) -> list[F.Column]:
+    """The profile fields of a parsed info payload, with defaults only for absent keys."""
     cap = F.element_at(m, F.lit("marketCap")).try_cast("decimal(38,18)")
     whole = F.when(cap == F.floor(cap), cap.try_cast("long"))
-    return joined.select(
-        "symbol", "name",
+    return [
         lookup_default(m, "sector", "Unknown").alias("sector"),
         lookup_default(m, "industry", "Unknown").alias("industry"),
         lookup_default(m, "country", "Unknown").alias("country"),
         F.when(m.isNotNull(), whole).alias("market_cap"),
         lookup_default(m, "financialCurrency", "USD").alias("currency"),
-    )
+    ]
 
 
 def collect_counts(long_rows: DataFrame, universe: DataFrame) -> DataFrame:
