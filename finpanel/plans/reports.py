@@ -176,9 +176,9 @@ def top_margin_per_year(facts: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def debt_peers(facts: DataFrame) -> DataFrame:
+def debt_peers(facts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Exact debt-to-equity sum and count per (sector, year) over all facts with a sector."""
-    return peer_sums(facts, ["sector", "fiscal_year_int"], "debt_to_equity")
+    return peer_sums(facts, ["sector", "fiscal_year_int", *within], "debt_to_equity")
 
 
 def flag_columns() -> list[F.Column]:
@@ -191,13 +191,18 @@ def flag_columns() -> list[F.Column]:
     ]
 
 
-def _flagged(rows: DataFrame, peers: DataFrame) -> DataFrame:
-    return rows.filter(F.col("sector").isNotNull()).join(peers, ["sector", "fiscal_year_int"], "inner")
+def _flagged(rows: DataFrame, peers: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    return rows.filter(F.col("sector").isNotNull()).join(peers, ["sector", "fiscal_year_int", *within], "inner")
 
 
-def latest_debt_flags(facts: DataFrame) -> DataFrame:
-    """The debt flag and its figures for each latest fact, with its period end."""
-    return _flagged(latest_rows(facts), debt_peers(facts)).select("symbol", "fiscal_year", *flag_columns())
+def latest_debt_flags(facts: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    """The debt flag and its figures for each latest fact, with its period end.
+
+    Facts that differ in the ``within`` columns, such as a snapshot date, are neither peers
+    nor later periods of one another.
+    """
+    flagged = _flagged(latest_rows(facts, within=within), debt_peers(facts, within), within)
+    return flagged.select(*within, "symbol", "fiscal_year", *flag_columns())
 
 
 def debt_risk_flags(facts: DataFrame) -> DataFrame:
