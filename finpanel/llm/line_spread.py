@@ -4,6 +4,10 @@ Every line hash gets a HyperLogLog sketch of the sites it was seen on, built per
 merged by aggregation, so a line found in a third of all documents costs one small sketch
 per task. Estimates well above or below the threshold decide at once; lines near it are
 counted exactly. All steps are DataFrame operations.
+
+The lines of a text copied to many sites are on many sites too, but they are no boilerplate.
+Where such lines make up most of a document, only those go that also stand on many sites
+next to text of the page's own. Copies thus stay whole for near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -23,21 +27,29 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _plain(line: Column) -> Column:
+    """A line without outer spaces and case."""
+    return F.lower(F.trim(F.regexp_replace(line, r"[\r\t]", " ")))
+
+
 def _line_key(line: Column) -> Column:
     """Hash of a line without outer spaces and case; null for a blank line."""
-    plain = F.lower(F.trim(F.regexp_replace(line, r"[\r\t]", " ")))
+    plain = _plain(line)
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(line_key, sites) of the lines seen on at least ``min_sites`` distinct sources.
+def _line_table(docs: DataFrame) -> DataFrame:
+    """(_text_key, site, lines) with the key and size of each distinct line that isn't blank."""
+    plain = F.transform(_lines(F.col("text")), _plain)
+    lines = F.transform(F.array_distinct(F.filter(plain, lambda x: x != "")), lambda x: F.struct(
+        F.xxhash64(x).alias("line_key"), F.length(x).alias("size")))
+    return written(docs.select(
+        F.xxhash64("text").alias("_text_key"), F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"), lines.alias("lines"),
+    ))
 
-    Rows with a null source count as one further site.
-    """
-    seen = docs.select(
-        F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"),
-        F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("line_key"),
-    ).filter("line_key is not null")
+
+def _widespread(seen: DataFrame, min_sites: int) -> DataFrame:
+    """(line_key, sites) of the lines that ``seen`` (site, line_key) has on at least ``min_sites`` sites."""
     spread = written(
         seen.groupBy("line_key").agg(F.hll_sketch_agg("site", LOG_REGISTERS).alias("sketch"))
         .select("line_key", F.hll_sketch_estimate("sketch").alias("sites"))
@@ -51,18 +63,48 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.filter(clear).unionAll(exact)
 
 
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """(line_key, sites) of the lines seen on at least ``min_sites`` distinct sources.
+
+    Rows with a null source count as one further site.
+    """
+    return _widespread(_line_table(docs).select("site", F.explode("lines.line_key").alias("line_key")), min_sites)
+
+
+def _cut_lines(docs: DataFrame, min_sites: int) -> DataFrame:
+    """(_text_key, _shared): the keys of the lines to cut from each text that has any."""
+    table = _line_table(docs)
+    shared = _widespread(table.select("site", F.explode("lines.line_key").alias("line_key")), min_sites).select("line_key")
+
+    def total(lines: str) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["size"])
+
+    held = written(
+        table.select("_text_key", total("lines").alias("whole"), F.explode("lines").alias("line"))
+        .select("_text_key", "whole", "line.*").join(shared, "line_key")
+        .groupBy("_text_key").agg(F.any_value("whole").alias("whole"), F.collect_set(F.struct("line_key", "size")).alias("lines"))
+        .select("_text_key", F.col("lines.line_key").alias("_shared"), (2 * total("lines") <= F.col("whole")).alias("own"))
+    )
+    own, copied = held.filter("own").select("_text_key", "_shared"), held.filter("not own")
+    beside_own = table.select("_text_key", "site").distinct().join(own, "_text_key").select(
+        "site", F.explode("_shared").alias("line_key"))
+    furniture = _widespread(beside_own, min_sites).select("line_key")
+    return own.unionAll(
+        copied.select("_text_key", F.explode("_shared").alias("line_key")).join(furniture, "line_key")
+        .groupBy("_text_key").agg(F.collect_set("line_key").alias("_shared"))
+    )
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with cross-site boilerplate lines cut from ``text``, and ``lines_removed`` added.
 
-    Every occurrence goes; all other lines keep their order and exact form. Null and empty
-    texts stay as they are. Needs ``text`` and ``source``; other columns pass through, but a
-    column named ``lines_removed`` is replaced.
+    Every occurrence goes; all other lines keep their order and exact form. A document made
+    up mostly of lines found on many sites is taken for a copy: it loses only lines that
+    ``min_sites`` sites have next to mostly other text. Null and empty texts stay as they
+    are. Needs ``text`` and ``source``; other columns pass through, but a column named
+    ``lines_removed`` is replaced.
     """
-    shared = boilerplate_lines(docs, min_sites).select("line_key")
-    held = docs.select(
-        F.xxhash64("text").alias("_text_key"),
-        F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("line_key"),
-    ).join(shared, "line_key").groupBy("_text_key").agg(F.collect_set("line_key").alias("_shared"))
+    held = _cut_lines(docs, min_sites)
     lines = _lines(F.col("text"))
     keep = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_shared", _line_key(line)), F.lit(False)))
     out = docs.withColumn("_text_key", F.xxhash64("text")).join(held, "_text_key", "left").withColumn("_keep", keep)

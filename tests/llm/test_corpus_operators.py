@@ -190,6 +190,18 @@ def test_lines_on_many_sites_go(spark):
     assert exact.count() == line_spread.boilerplate_lines(docs).count() == 1
 
 
+def test_text_copied_to_many_sites_stays(spark):
+    """A text on 12 sites, some copies with a line of their own, keeps its lines but loses a menu line."""
+    rng = random.Random(5)
+    copied = [prose(rng, 12) for _ in range(6)]
+    texts = ["\n".join(["Menu", *copied, *["edited"] * (i % 2)]) for i in range(12)]
+    texts += [f"Menu\n{prose(rng, 30)}" for _ in range(12)]
+    docs = table(spark, texts, sources=[f"site{i % 12}" for i in range(24)])
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_spread.without_boilerplate(docs).collect()}
+    assert got == {i: (t.removeprefix("Menu\n"), 1) for i, t in enumerate(texts)}
+    assert near_copies.one_per_group(line_spread.cleaned(docs)).count() == 13
+
+
 def labelled(spark, column):
     """Made-up texts: junk or insults carry the label that the scores must learn."""
     rng = random.Random(6)
