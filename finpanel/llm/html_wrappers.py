@@ -1,7 +1,8 @@
-"""Main text of web pages through wrappers inferred per host.
+"""Main text of web pages through wrappers inferred per template of a host.
 
 The pages of a host are filled from templates. A page is read as a stream of tokens, one
-per block of text, that name the block's containers and kind. Streams of one host are
+per block of text, that name the block's containers and kind. Pages of a host with text in
+the same containers share a template. Streams of one template are
 aligned one after the other into a wrapper, a union-free regular expression: tokens that
 match stay, repeated ones become a group that may repeat, tokens that only some pages have
 become optional, and text that differs between pages becomes a slot. The wrapper then says
@@ -10,6 +11,7 @@ which slots hold the article, and every page gives up the text of those slots.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -117,7 +119,7 @@ def aligned(wrapper: list[list], other: list[list]) -> list[list]:
 def article_tokens(wrapper: list[list]) -> list[str]:
     """Tokens of the slots that hold the article.
 
-    These are the slots inside an article or main element, but for asides within. A host
+    These are the slots inside an article or main element, but for asides within. A template
     without such elements has its article in the container with the most varying text.
     """
     def within(token: str, tags: tuple[str, ...]) -> bool:
@@ -130,7 +132,7 @@ def article_tokens(wrapper: list[list]) -> list[str]:
         if found := {x[0] for x in wrapper if within(x[0], tags)}:
             return sorted(found)
     size: dict[str, int] = {}
-    slots = [x for x in wrapper if x[3] is None] or wrapper  # a host's only page has no varying text
+    slots = [x for x in wrapper if x[3] is None] or wrapper  # a template's only page has no varying text
     for token, _, _, _, words in slots:
         path = token.rpartition(">")[0]
         if not any(label[:1] == "-" for label in path.split(">")):
@@ -140,17 +142,29 @@ def article_tokens(wrapper: list[list]) -> list[str]:
                    and not any(label[0] == "-" for label in x[0].split(">"))})
 
 
-def _stream(page: str | None) -> str:
-    """A page's folded tokens as JSON, with the text of those that don't repeat hashed away to a slot or kept short."""
-    return json.dumps(folded([[token, False, False, text if len(text) <= 80 else None, text.count(" ") + 1] for token, text in blocks(page)]))
+def _template(found: list[tuple[str, str]]) -> str:
+    """Names a page's template: a hash of the containers that hold its text, asides left out."""
+    paths = {token.rpartition(">")[0] for token, _ in found}
+    kept = sorted(path for path in paths if not any(label[:1] == "-" and label != "-header" for label in path.split(">")))
+    return hashlib.blake2b("\n".join(kept).encode(), digest_size=12).hexdigest()
+
+
+def _stream(page: str | None) -> tuple[str, str]:
+    """A page's template, and its folded tokens as JSON, with the text of those that don't repeat hashed away to a slot or kept short."""
+    found = blocks(page)
+    return _template(found), json.dumps(folded([[token, False, False, text if len(text) <= 80 else None, text.count(" ") + 1] for token, text in found]))
 
 
 def _merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Align the streams of each host, which arrive one host after the other."""
-    host, wrapper, seen = None, None, set()
+    """Align the streams of each template, which arrive one template after the other."""
+    group, wrapper, seen = None, None, set()
+
+    def row() -> pd.DataFrame:
+        return pd.DataFrame({"host": [group[0]], "template": [group[1]], "stream": [json.dumps(wrapper)]})
+
     for frame in frames:
-        for name, stream in zip(frame["host"], frame["stream"]):
-            if wrapper is not None and name == host:
+        for host, template, stream in zip(frame["host"], frame["template"], frame["stream"]):
+            if wrapper is not None and (host, template) == group:
                 other = json.loads(stream)
                 shape = tuple(x[0] for x in other)
                 if shape in seen and len(wrapper) == len(shape):
@@ -160,11 +174,11 @@ def _merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     seen = {tuple(x[0] for x in wrapper)}
                 continue
             if wrapper is not None:
-                yield pd.DataFrame({"host": [host], "stream": [json.dumps(wrapper)]})
-            host, wrapper = name, json.loads(stream)
+                yield row()
+            group, wrapper = (host, template), json.loads(stream)
             seen = {tuple(x[0] for x in wrapper)}
     if wrapper is not None:
-        yield pd.DataFrame({"host": [host], "stream": [json.dumps(wrapper)]})
+        yield row()
 
 
 @F.udf(StringType(), useArrow=False)
@@ -176,15 +190,17 @@ def _host(url: str | None) -> str:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, stream, tokens): each host's wrapper as JSON and the tokens of its article slots.
+    """(host, template, stream, tokens): each template's wrapper as JSON and the tokens of its article slots.
 
-    Pages are aligned within each task first, so a large host costs one wrapper per task.
+    Pages are aligned within each task first, so a large host costs one wrapper per task
+    and template.
     """
-    schema = "host string, stream string"
-    streams = pages.select(_host("url").alias("host"), F.udf(_stream, "string", useArrow=False)("html").alias("stream"))
-    partial = streams.sortWithinPartitions("host").mapInPandas(_merge, schema)
+    schema = "host string, template string, stream string"
+    read = F.udf(_stream, "template string, stream string", useArrow=False)
+    streams = pages.select(_host("url").alias("host"), read("html").alias("page")).select("host", "page.*")
+    partial = streams.sortWithinPartitions("host", "template").mapInPandas(_merge, schema)
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = partial.repartition(parts, "host").sortWithinPartitions("host", "stream").mapInPandas(_merge, schema)
+    merged = partial.repartition(parts, "host", "template").sortWithinPartitions("host", "template", "stream").mapInPandas(_merge, schema)
     tokens = F.udf(lambda stream: article_tokens(json.loads(stream)), "array<string>", useArrow=False)
     return written(merged.withColumn("tokens", tokens("stream")))
 
@@ -194,15 +210,17 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Takes page_id, url and html. White space within a block becomes one space and blocks
     are joined by one space in page order. A null or blank page gives an empty text. Pages
-    without a valid host share one wrapper.
+    without a valid host are read as pages of one further host.
     """
-    found = wrappers(pages).select("host", "tokens")
+    found = wrappers(pages).select("host", "template", "tokens")
 
-    def read(page: str | None, tokens: list[str] | None) -> str:
-        wanted = set(tokens or ())
-        return " ".join(text for token, text in blocks(page) if token in wanted)
+    def read(page: str | None) -> tuple[str, list[str], list[str]]:
+        said = blocks(page)
+        return _template(said), [token for token, _ in said], [text for _, text in said]
 
-    text = F.udf(read, "string", useArrow=False)
-    return pages.select("page_id", "url", "html", _host("url").alias("host")).join(found, "host", "left").select(
-        "page_id", "url", text("html", "tokens").alias("text")
+    parsed = F.udf(read, "template string, kinds array<string>, texts array<string>", useArrow=False)
+    rows = pages.select("page_id", "url", _host("url").alias("host"), parsed("html").alias("page")).select("page_id", "url", "host", "page.*")
+    wanted = F.filter("texts", lambda _, i: F.array_contains("tokens", F.get("kinds", i)))
+    return rows.join(found, ["host", "template"], "left").select(
+        "page_id", "url", F.coalesce(F.array_join(wanted, " "), F.lit("")).alias("text")
     )

@@ -156,6 +156,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {i: f"Title {i} Fish & chips no {i} two" for i in range(3)} | {3: "", 4: "plain words here", 5: ""}
 
 
+def test_every_template_of_a_host_is_read(spark):
+    shapes = [
+        "<nav>home</nav><article><p>{}</p></article>", "<nav>home</nav><main><p>{}</p></main>",
+        "<nav>home</nav><div><p>{}</p></div>", "<nav>home</nav><section><div><p>{}</p></div></section>",
+    ]
+    pages = [(i, url, shapes[i % 4].format(f"text {i} " + "long " * (i % 4) + "end"))
+             for i, url in enumerate(["http://a.example/x"] * 8 + [None] * 8 + ["http://[bad"] * 4)]
+    got = {r.page_id: r.text for r in html_wrappers.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"text {i} " + "long " * (i % 4) + "end" for i in range(20)}
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     first = [["h1", False, False, "A", 1], ["p", False, False, None, 9], ["note", False, False, "same", 1]]
     other = [["h1", False, False, "B", 1], ["p", False, False, None, 9], ["p", False, False, None, 5], ["ad", False, False, "x", 1],
