@@ -53,18 +53,47 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 
 def _label(tag: str, attributes: str) -> str:
     """The element's name; with a minus sign in front if it can't hold article text."""
+    if tag in ("html", "body"):
+        return tag
     words = {w for m in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if attributes else set()
     return f"-{tag}" if tag in ASIDE or words & ASIDE_WORDS else tag
 
 
+def _unmark_frames(labels: list[str], found: list[tuple[tuple[int, ...], str, str]]) -> None:
+    """Take the minus sign off elements that frame the page itself, such as a form around all of it.
+
+    These hold most of the page's text, and no better place for the article stands free
+    outside of them: an article, else a main element, else the page's h1, else more than a
+    tenth as much text. So long comments below a short article stay marked. Elements that
+    are asides by their own name, such as nav, never frame a page; a form may.
+    """
+    size: dict[int, int] = {}
+    for path, _, said in found:
+        for i in path:
+            if labels[i][0] == "-" and (labels[i][1:] not in ASIDE or labels[i] in ("-form", "-fieldset")):
+                size[i] = size.get(i, 0) + len(said)
+    half = sum(len(said) for _, _, said in found) / 2
+
+    def rank(path: tuple[int, ...], kind: str) -> int:
+        names = {labels[i].lstrip("-") for i in path}
+        return 3 if "article" in names else 2 if "main" in names else kind == "h1"
+
+    for frame in sorted(i for i, n in size.items() if n > half):  # outer ones first
+        inside = max(rank(path, kind) for path, kind, _ in found if frame in path)
+        free = [x for x in found if frame not in x[0] and not any(labels[i][0] == "-" for i in x[0])]
+        outside = max((rank(path, kind) for path, kind, _ in free), default=0)
+        if inside > outside or not outside and 10 * sum(len(said) for *_, said in free) <= size[frame]:
+            labels[frame] = labels[frame][1:]
+
+
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """(token, text) of each block of text in page order; the token is its containers and kind."""
-    page, out, stack, text, kind, at = page or "", [], [], [], "text", 0
+    page, out, stack, labels, text, kind, at = page or "", [], [], [], [], "text", 0
 
     def close() -> None:
         said = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if said:
-            out.append((">".join([*(label for _, label in stack), kind]), said))
+            out.append((tuple(i for _, i in stack), kind, said))
         text.clear()
 
     for m in _MARKUP.finditer(page):
@@ -81,13 +110,15 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         elif tag not in _VOID:
             label = _label(tag, m[4])
             if tag in CONTAINERS or label[0] == "-":
-                stack.append((tag, label))
+                stack.append((tag, len(labels)))
+                labels.append(label)
                 kind = "text"
             else:
                 kind = tag
     text.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))  # a tag cut off at the end
     close()
-    return out
+    _unmark_frames(labels, out)
+    return [(">".join([*(labels[i] for i in path), kind]), said) for path, kind, said in out]
 
 
 def folded(tokens: list[list]) -> list[list]:

@@ -167,6 +167,23 @@ def test_every_template_of_a_host_is_read(spark):
     assert got == {i: f"text {i} " + "long " * (i % 4) + "end" for i in range(20)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><nav>home</nav><article><p>{}</p></article>",
+    "<div id='header-fixed-wrapper'><nav>home</nav><article><p>{}</p></article></div>",
+    "<form action=x><nav>home</nav><div><p>{}</p></div></form>",
+    "<div class=widget><form><main class='with-sidebar'><p>{}</p></main></form></div><footer>me</footer>",
+    "<article><p>{}</p></article><section id=comments><article>" + "first! " * 40 + "</article></section>",
+    "<div><h1>{}</h1></div><div class=comments><p>" + "first! " * 40 + "</p></div>",
+    "<div><p>{}</p></div><div class=sidebar>" + "link " * 12 + "</div>",
+    "<div><p>{}</p></div><nav>" + "link " * 90 + "</nav>",
+])
+def test_frames_of_a_page_are_no_asides(page):
+    text = "plain words of the article"
+    found = html_wrappers.blocks(page.format(text))
+    wanted = html_wrappers.article_tokens([[token, False, False, None, said.count(" ") + 1] for token, said in found])
+    assert [said for token, said in found if token in wanted] == [text]
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     first = [["h1", False, False, "A", 1], ["p", False, False, None, 9], ["note", False, False, "same", 1]]
     other = [["h1", False, False, "B", 1], ["p", False, False, None, 9], ["p", False, False, None, 5], ["ad", False, False, "x", 1],
