@@ -22,17 +22,20 @@ def archive(pages: DataFrame) -> DataFrame:
     """Pages as WARC resource records: file, offset, page_id and the bytes of the record.
 
     A file holds consecutive page ids. A null html gives a record with an empty body, and
-    pages without an id go to a file of their own.
+    pages without an id are spread by a hash of the record over files of their own, with
+    negative numbers. Equal records without an id share a file.
     """
+    unnamed_files = max(1, -(-pages.filter("page_id is null").count() // PAGES_PER_FILE))
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     head = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
+    record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
+    unnamed = -1 - F.pmod(F.xxhash64(record), F.lit(unnamed_files))
     records = pages.select(
-        F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), F.lit(-1)).alias("file"), "page_id",
-        F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"),
+        F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), unnamed).alias("file"), "page_id", record.alias("record"),
     )
     ahead = W.partitionBy("file").orderBy("page_id", F.xxhash64("record")).rowsBetween(W.unboundedPreceding, -1)
     return records.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(ahead), F.lit(0)).cast("long"))

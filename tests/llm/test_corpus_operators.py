@@ -205,6 +205,17 @@ def test_audit_finds_damaged_records(spark):
     assert warc_fixity.audit(original.limit(0), original.limit(0)).isEmpty()
 
 
+def test_pages_without_an_id_fill_many_files(spark, monkeypatch):
+    monkeypatch.setattr(warc_fixity, "PAGES_PER_FILE", 20)
+    pages = spark.createDataFrame([(None if i % 2 else i, f"u{i}", "body") for i in range(400)], "page_id long, url string, html string")
+    original = warc_fixity.archive(pages)
+    sizes = {r.file: r["count"] for r in original.filter("page_id is null").groupBy("file").count().collect()}
+    assert sum(sizes.values()) == 200 and len(sizes) > 5 and max(sizes.values()) < 60 and max(sizes) < 0
+    lost = original.filter("page_id is null").orderBy("file", "offset").first()
+    found = warc_fixity.audit(original, original.filter((F.col("file") != lost.file) | (F.col("offset") != lost.offset)))
+    assert [tuple(r) for r in found.collect()] == [(lost.file, lost.offset, "missing")]
+
+
 def test_lines_on_many_sites_go(spark):
     rows = [(i, f"own {i}\nShared line \n{'few sites' if i < 4 else 'own too ' + str(i)}", "xx", f"site{i}", 3, 0.1) for i in range(12)]
     rows += [(20, None, "xx", None, None, None), (21, "", "xx", "site1", 0, None), (22, "\n\nshared line\n", "xx", None, 1, None)]
