@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from finpanel.llm import (
-    decontaminate, html_wrappers, line_spread, mixing, near_copies, pair_ranking, repeats, top_k, toxicity,
+    decontaminate, html_wrappers, lexical_search, line_spread, mixing, near_copies, ngram_join, pair_ranking, repeats,
+    top_k, toxicity,
 )
 from finpanel.llm.labelled import fold
 
@@ -86,3 +87,13 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without 100-byte strings that start earlier: sizes, spans and digest of what is left."""
     return repeats.without_repeats(table(spark, source_dir, "documents")).drop("kept")
+
+
+def shared_ngram_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that share at least 85% of their four-word shingles: doc_id, n_shingles, component_id."""
+    return ngram_join.similar_documents(table(spark, source_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.ranked(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), k=20)
