@@ -14,7 +14,7 @@ from finpanel.operators import quality, warehouse
 from finpanel.plans import dashboard, extras, history, publish, refresh
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import reports
-from finpanel.schema import GROWTH_KPIS, STATEMENT_TABLES
+from finpanel.schema import AMOUNTS, GROWTH_KPIS, KPIS, PANEL_COLUMNS, USUAL_METRICS
 from finpanel.sources import csv, storage
 from finpanel.sources import payloads as pl
 from finpanel.sources.raw import read_raw_tables, read_table
@@ -26,13 +26,20 @@ def _inputs(spark: SparkSession, source_dir: str) -> panel_plan.PanelInputs:
     return panel_plan.PanelInputs.read(spark, source_dir)
 
 
-def panel(spark: SparkSession, source_dir: str, growth: bool = True) -> DataFrame:
-    """The cleaned company-by-period panel, not written.
+#: The panel without growth, which alone needs a sort of all rows.
+PLAIN_COLUMNS = [c for c in PANEL_COLUMNS if c not in GROWTH_KPIS]
+#: What the snapshot and the sector benchmarks show, and the KPIs behind the health score.
+OVERVIEW = ["revenue", "net_margin", "roe", "current_ratio", "debt_to_equity", "revenue_growth"]
+HEALTH = [kpi for kpi, _ in reports.HEALTH_WEIGHTS]
 
-    Growth sorts all rows into a checkpoint while the plan is built; without it the panel
-    lacks the three growth columns and stays lazy.
+
+def panel(spark: SparkSession, source_dir: str, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
+    """The cleaned company-by-period panel, or some of its columns, not written.
+
+    With growth columns all rows are sorted into a checkpoint while the plan is built;
+    without them the panel stays lazy.
     """
-    return panel_plan.build_panel(_inputs(spark, source_dir), growth=growth)
+    return panel_plan.build_panel(_inputs(spark, source_dir), columns=columns)
 
 
 def master_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def sparse_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def companies_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company dimension: one row per symbol surviving in the panel."""
-    return warehouse.companies_dim(panel(spark, source_dir, growth=False))
+    return warehouse.companies_dim(panel(spark, source_dir, PLAIN_COLUMNS))
 
 
 def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,26 +90,21 @@ def financials_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plain_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with name and sector but no growth, for reports that read them once."""
-    return warehouse.financials_fact(panel(spark, source_dir, growth=False), keep=("name", "sector"))
+    return warehouse.financials_fact(panel(spark, source_dir, PLAIN_COLUMNS), keep=("name", "sector"))
 
 
-def enriched_facts(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Fact rows with the dimension's name and sector, materialised once.
+def enriched_facts(spark: SparkSession, source_dir: str, columns: list[str]) -> DataFrame:
+    """Keys, name, sector and the given ``columns`` of the fact rows, materialised once.
 
-    With ``columns`` only the keys, name, sector and those columns are materialised, and
-    growth is computed only if it is among them.
-
-    Both fields come from the same panel rows, whose profile fields equal the dimension's,
-    so they are carried along instead of joining the dimension back. The reports use the
-    facts in several branches (latest keys, peer groups, histograms), so the facts are
-    checkpointed to the shared folder: the statement joins run once, not once per branch,
-    and a lost executor does not send the reports back to the raw tables.
+    Name and sector come from the same panel rows, whose profile fields equal the
+    dimension's, so they are carried along instead of joining the dimension back. The
+    reports use the facts in several branches (latest keys, peer groups, histograms), so the
+    facts are checkpointed to the shared folder: the statement joins run once, not once per
+    branch, and a lost executor does not send the reports back to the raw tables.
     """
-    growth = columns is None or any(g in columns for g in GROWTH_KPIS)
-    facts = warehouse.financials_fact(panel(spark, source_dir, growth), keep=("name", "sector"))
-    if columns is not None:
-        facts = facts.select("id", "symbol", "fiscal_year", "fiscal_year_int", "name", "sector", *columns)
-    return storage.checkpoint(facts)
+    keys = ["symbol", "fiscal_year", "fiscal_year_int", "name", "sector"]
+    facts = warehouse.financials_fact(panel(spark, source_dir, [*keys, *columns]), keep=("name", "sector"))
+    return storage.checkpoint(facts.select("id", *keys, *columns))
 
 
 def staged_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def staged_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest-period snapshot of every company, also published as view v_latest_snapshot."""
-    snapshot = reports.latest_snapshot(enriched_facts(spark, source_dir))
+    snapshot = reports.latest_snapshot(enriched_facts(spark, source_dir, OVERVIEW))
     snapshot.createOrReplaceTempView("v_latest_snapshot")
     return snapshot
 
@@ -126,27 +128,27 @@ def sector_profitability_rank(spark: SparkSession, source_dir: str) -> DataFrame
 
 def revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue history per company with growth, running total and prior value."""
-    return reports.revenue_history(enriched_facts(spark, source_dir))
+    return reports.revenue_history(enriched_facts(spark, source_dir, [*AMOUNTS, "revenue_growth"]))
 
 
 def health_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Composite health score of each latest row; missing KPIs count as best."""
-    return reports.health_score(enriched_facts(spark, source_dir), nulls_last=True)
+    return reports.health_score(enriched_facts(spark, source_dir, HEALTH), nulls_last=True)
 
 
 def health_score_nulls_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Health score variant in which missing KPIs score worst."""
-    return reports.health_score(enriched_facts(spark, source_dir), nulls_last=False)
+    return reports.health_score(enriched_facts(spark, source_dir, HEALTH), nulls_last=False)
 
 
 def metric_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global quartile buckets of the five health KPIs for each latest row."""
-    return reports.metric_quartiles(enriched_facts(spark, source_dir))
+    return reports.metric_quartiles(enriched_facts(spark, source_dir, HEALTH))
 
 
 def sector_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean KPIs and distinct company count per sector and year."""
-    return reports.sector_benchmarks(enriched_facts(spark, source_dir))
+    return reports.sector_benchmarks(enriched_facts(spark, source_dir, OVERVIEW))
 
 
 def top_margin_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,7 +172,7 @@ def debt_risk_flags_all_years(spark: SparkSession, source_dir: str) -> DataFrame
 
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, distinct companies and the sorted years of the panel."""
-    return quality.panel_summary(panel(spark, source_dir, growth=False))
+    return quality.panel_summary(panel(spark, source_dir, PLAIN_COLUMNS))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,18 +182,18 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sanity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each of the three sanity rules."""
-    return quality.sanity_checks(panel(spark, source_dir, growth=False))
+    return quality.sanity_checks(panel(spark, source_dir, PLAIN_COLUMNS))
 
 
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL or repeated keys of the dimension and the fact table."""
-    panel = staged_panel(spark, source_dir)
-    return quality.key_audit(warehouse.companies_dim(panel), warehouse.financials_fact(panel))
+    """NULL or repeated keys of the dimension, one row per panel symbol, and of the fact table."""
+    keys = storage.checkpoint(panel(spark, source_dir, ["symbol", "fiscal_year"]))
+    return quality.key_audit(keys.select("symbol").distinct(), keys)
 
 
 def orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel companies without a company profile."""
-    return quality.orphan_audit(panel(spark, source_dir, growth=False), read_table(spark, source_dir, "company_profiles"))
+    return quality.orphan_audit(panel(spark, source_dir, PLAIN_COLUMNS), read_table(spark, source_dir, "company_profiles"))
 
 
 def domain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +206,7 @@ def entity_history(spark: SparkSession, source_dir: str, symbol: str = "NA") ->
 
     Only that company's raw rows are read: the symbol filter goes to the table scans.
     """
-    panel = panel_plan.build_panel(_inputs(spark, source_dir).for_symbols([symbol]))
+    panel = panel_plan.build_panel(_inputs(spark, source_dir).for_symbols([symbol]), columns=PLAIN_COLUMNS)
     facts = warehouse.financials_fact(panel, keep=("name", "sector"))
     return quality.entity_history(facts, symbol)
 
@@ -223,7 +225,7 @@ def unmatched_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per company: year span, period count and missing years in the panel."""
-    return quality.panel_coverage(panel(spark, source_dir, growth=False))
+    return quality.panel_coverage(panel(spark, source_dir, PLAIN_COLUMNS))
 
 
 def unparsed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,7 +333,7 @@ def dash_revenue_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_sector_growth_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean revenue growth per sector and year."""
-    return dashboard.sector_growth_trend(enriched_facts(spark, source_dir))
+    return dashboard.sector_growth_trend(enriched_facts(spark, source_dir, OVERVIEW))
 
 
 def dash_leverage_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,7 +343,7 @@ def dash_leverage_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dash_health_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Companies ranked by health score."""
-    return dashboard.health_rank(enriched_facts(spark, source_dir))
+    return dashboard.health_rank(enriched_facts(spark, source_dir, HEALTH))
 
 
 def dash_liquidity_vs_leverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,17 +353,17 @@ def dash_liquidity_vs_leverage(spark: SparkSession, source_dir: str) -> DataFram
 
 def dash_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk table of latest rows: debt flag, liquidity and health score."""
-    return dashboard.risk_summary(enriched_facts(spark, source_dir))
+    return dashboard.risk_summary(enriched_facts(spark, source_dir, [*HEALTH, "debt_to_equity"]))
 
 
 def dash_growth_consistency_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     """Steadiness of revenue growth per sector."""
-    return dashboard.growth_consistency_sector(enriched_facts(spark, source_dir))
+    return dashboard.growth_consistency_sector(enriched_facts(spark, source_dir, ["revenue_growth"]))
 
 
 def dash_growth_consistency_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Steadiness of revenue growth per company."""
-    return dashboard.growth_consistency_company(enriched_facts(spark, source_dir))
+    return dashboard.growth_consistency_company(enriched_facts(spark, source_dir, ["revenue_growth"]))
 
 
 # Publishing and refresh -------------------------------------------------------------------
@@ -452,7 +454,7 @@ def leverage_vs_sector(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peer_relative_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every KPI beside its sector-year peer mean, long form."""
-    return extras.peer_relative_kpis(enriched_facts(spark, source_dir))
+    return extras.peer_relative_kpis(enriched_facts(spark, source_dir, KPIS))
 
 
 def approx_company_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -466,13 +468,14 @@ def approx_margin_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel_schema_drift_union(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw statement tables, whose metric columns differ, unioned by column name."""
-    t = read_raw_tables(spark, source_dir)
-    batches = [
-        t[table].withColumn("statement", F.lit(kind))
-        for kind, table in STATEMENT_TABLES.items()
-    ]
-    return extras.union_batches(batches)
+    """The collected statements, whose metrics differ, as one table with the usual metrics.
+
+    The table written keeps every other metric that arrived, too.
+    """
+    root = run_dir(spark, "statement_union")
+    refresh.collect_stage(*_payload_inputs(spark, source_dir), root)
+    usual = [m for found in USUAL_METRICS.values() for m in found]
+    return refresh.union_stage(spark, root).select(*pl.WIDE_KEYS, *usual)
 
 
 def fetch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,7 +486,7 @@ def fetch_latency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of facts with each KPI present, per sector and year."""
-    return quality.kpi_completeness(enriched_facts(spark, source_dir))
+    return quality.kpi_completeness(enriched_facts(spark, source_dir, KPIS))
 
 
 def like_for_like_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

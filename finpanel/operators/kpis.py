@@ -26,6 +26,8 @@ def add_growth(
     order: str = "fiscal_year",
     defs: list[tuple[str, str]] = GROWTH_DEFS,
     tie_breakers: list[str] = AMOUNTS,
+    keep: list[str] | None = None,
+    first: str | None = None,
 ) -> DataFrame:
     """Change from the previous row of the same entity, in period order.
 
@@ -36,6 +38,10 @@ def add_growth(
     entity and period are ordered by ``tie_breakers`` (ascending, NULLs first), so the
     result does not depend on how rows reach the scan.
 
+    ``keep`` names the columns to return beside the growth, all by default; the scan writes
+    only these and the measures. ``first`` names a further output that marks each entity's
+    first row.
+
     The running values come from ``ordered_scan``, which spreads an entity with very many
     rows over several tasks instead of one window partition.
     """
@@ -49,8 +55,14 @@ def add_growth(
         fills = {}
         lags = {f"_prev_{g}": m for g, m in defs}
         base = {g: F.col(m) for g, m in defs}
-    scanned = ordered_scan(df, entity, sort, fills=fills, lags=lags)
+    if first:
+        lags[first] = entity
+    keep = [c for c in (df.columns if keep is None else keep) if c not in dict(defs)]
+    compared = [] if fill_gaps else [m for _, m in defs]
+    scanned = ordered_scan(df, entity, sort, fills=fills, lags=lags, keep=list(dict.fromkeys([*keep, *compared])))
     growth = [
         (F.try_divide(base[g], F.col(f"_prev_{g}")) - F.lit(1.0)).alias(g) for g, _ in defs
     ]
-    return scanned.select(*[F.col(c) for c in df.columns if c not in dict(defs)], *growth)
+    if first:
+        growth.append(F.col(first).isNull().alias(first))
+    return scanned.select(*keep, *growth)

@@ -27,15 +27,24 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     )
 
 
+def null_counts(columns: list[str] = NUMERIC_COLUMNS) -> list[Column]:
+    """The rows of a panel and the NULLs of each column, as aggregates for ``null_profile_of``."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]]
+
+
 def null_profile(panel: DataFrame, columns: list[str] = NUMERIC_COLUMNS, threshold: float = 0.1) -> DataFrame:
-    """Columns whose NULL share strictly exceeds ``threshold``, worst first (one pass)."""
-    agg = panel.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
-    )
-    longf = agg.unpivot("_rows", columns, "column_name", "_nulls")
+    """Columns whose NULL share strictly exceeds ``threshold``, worst first (one pass).
+
+    A panel without rows has no such columns.
+    """
+    return null_profile_of(panel.agg(*null_counts(columns)), columns, threshold)
+
+
+def null_profile_of(counts: DataFrame, columns: list[str] = NUMERIC_COLUMNS, threshold: float = 0.1) -> DataFrame:
+    """The NULL profile from one row of ``null_counts``."""
+    longf = counts.unpivot("rows", columns, "column_name", "_nulls")
     return (
-        longf.select("column_name", (F.col("_nulls") / F.col("_rows")).alias("null_fraction"))
+        longf.select("column_name", F.try_divide("_nulls", "rows").alias("null_fraction"))
         .filter(F.col("null_fraction") > threshold)
         .orderBy(F.col("null_fraction").desc(), "column_name")
     )
@@ -53,11 +62,19 @@ def sanity_rules() -> dict[str, Column]:
     }
 
 
+def sanity_counts() -> list[Column]:
+    """The rows that break each sanity rule, as aggregates for ``sanity_checks_of``."""
+    return [F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in sanity_rules().items()]
+
+
 def sanity_checks(panel: DataFrame) -> DataFrame:
     """Rows breaking each sanity rule, always one row per rule, counted in one pass."""
-    rules = sanity_rules()
-    agg = panel.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
-    longf = agg.unpivot([], list(rules), "check_name", "violations")
+    return sanity_checks_of(panel.agg(*sanity_counts()))
+
+
+def sanity_checks_of(counts: DataFrame) -> DataFrame:
+    """The sanity checks from one row of ``sanity_counts``."""
+    longf = counts.unpivot([], list(sanity_rules()), "check_name", "violations")
     return longf.select(
         "check_name", F.col("violations").cast("long"), (F.col("violations") > 0).alias("flagged")
     )

@@ -5,7 +5,8 @@ computes the same running values without that limit:
 
 1. Rows are range-partitioned on the full sort key (entity, order), so a large entity
    spans several ranges, and numbered inside each range. The numbered rows are
-   checkpointed so every later step sees the same ranges.
+   checkpointed so every later step sees the same ranges. Only the columns that are scanned
+   or kept are written; the numbers stand for those that only order the rows.
 2. Each range scans its own rows (window over range and entity, balanced by construction).
 3. A small summary with one row per (range, entity) gives what earlier ranges carry into
    later ones: the last non-NULL value, the running sum and count, and the last row's value.
@@ -35,20 +36,25 @@ def ordered_scan(
     lags: dict[str, str] | None = None,
     sums: dict[str, str] | None = None,
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """``df`` with running values per ``entity`` in ``order`` (see module docstring).
 
+    ``keep`` names the columns of ``df`` to return beside the outputs, all by default.
+
     ``fills`` maps an output to the column to fill forward, ``lags`` an output to a column
     or fill output whose previous-row value it takes, ``sums`` an output to the column to
     add up. Rows equal on the whole sort key are interchangeable in the order.
     """
     fills, lags, sums = fills or {}, lags or {}, sums or {}
+    keep = df.columns if keep is None else keep
+    scanned = [*fills.values(), *sums.values(), *(c for c in lags.values() if c not in fills)]
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(entity).asc_nulls_first(), *order]
     ranged = checkpoint(
         df.repartitionByRange(parts, *key).sortWithinPartitions(*key)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .select(*dict.fromkeys([entity, *keep, *scanned]), F.monotonically_increasing_id().alias("_mid"))
     ).withColumns({
         "_pid": F.shiftright("_mid", _LOCAL_BITS),
         "_loc": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
@@ -106,4 +112,4 @@ def ordered_scan(
     with_lags = completed.select(
         "*", *[F.when(first, F.col(f"_cl_{o}")).otherwise(F.lag(c).over(local)).alias(o) for o, c in lags.items()]
     )
-    return with_lags.select(*df.columns, *fills, *sums, *lags)
+    return with_lags.select(*keep, *fills, *sums, *lags)

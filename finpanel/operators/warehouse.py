@@ -35,15 +35,16 @@ def financials_fact(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``id`` is unique across all rows (a partition-local sequence, no shuffle needed); amounts
     other than eps become long only when whole, eps decimal(12,4) and KPIs decimal(8,4) only
-    when within range. KPIs that the panel was built without are left out. ``keep`` carries extra panel columns (such as name and sector) after
-    the fact columns, which saves a dimension join when both come from the same panel.
+    when within range. Amounts and KPIs that the panel was built without are left out. ``keep``
+    carries extra panel columns (such as name and sector) after the fact columns, which saves
+    a dimension join when both come from the same panel.
     """
     cols = [
         F.monotonically_increasing_id().alias("id"),
         F.col("symbol"),
         F.col("fiscal_year"),
         F.col("fiscal_year_int").cast("short").alias("fiscal_year_int"),
-        *[typed_amount(a) for a in AMOUNTS],
+        *[typed_amount(a) for a in AMOUNTS if a in panel.columns],
         *[to_decimal_sql(k, *KPI_TYPE).alias(k) for k in KPIS if k in panel.columns],
         *[F.col(c) for c in keep],
     ]

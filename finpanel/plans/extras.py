@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, functions as F
 
 from finpanel.functions.rounding import ratio_round
@@ -69,16 +67,6 @@ def approx_margin_quartiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def union_batches(batches: list[DataFrame]) -> DataFrame:
-    """Union statement batches by column name; columns absent from a batch are NULL.
-
-    Rows are kept as they are, duplicates included.
-    """
-    if not batches:
-        raise ValueError("no batches to union")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
 def like_for_like_revenue(facts: DataFrame) -> DataFrame:
     """Revenue growth per sector and year over the companies that report in both years.
 

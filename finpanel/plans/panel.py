@@ -4,19 +4,27 @@ Steps, in the order that fixes the results: select and rename the mapped vendor
 full outer join the three statements on the exact period end, attach the profile, coerce
 numbers, drop rows with 60% or more NULLs over the 22 non-key columns, add the year, derive
 ratios and growth from unrounded values, then round every double to four places.
+
+Growth needs the rows in order. Only keys and measures go through that scan: a job that wants
+some columns carries just these, and for the whole panel the growth is joined back to the
+merged rows by a row id.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from finpanel.functions.rounding import round4_even, round4_even_sql
+from finpanel.operators import quality
 from finpanel.operators.clean import drop_sparse_rows, merged_rows, sparse_condition, with_null_count
 from finpanel.operators.kpis import add_growth, ratio_columns
-from finpanel.schema import AMOUNTS, GROWTH_KPIS, NON_KEY, PANEL_COLUMNS, RATIO_KPIS
+from finpanel.schema import AMOUNTS, GROWTH_KPIS, NON_KEY, NUMERIC_COLUMNS, PANEL_COLUMNS, RATIO_KPIS
 from finpanel.sources.raw import metric_rows, read_raw_tables
+from finpanel.sources.storage import checkpoint
+
+ROW_ID = "row_id"
 
 
 @dataclass
@@ -97,21 +105,38 @@ def rounded(columns: list[str], types: dict) -> list[F.Column]:
     ]
 
 
-def finished_panel(merged_rows: DataFrame, threshold: float = 0.6, growth: bool = True) -> DataFrame:
-    """Merged rows turned into the panel, every double rounded half to even at four places."""
+def with_row_id(merged_rows: DataFrame) -> DataFrame:
+    """Merged rows numbered for ``finished_panel``. Write them before use: the numbers last only then."""
+    return merged_rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def finished_panel(
+    merged_rows: DataFrame, threshold: float = 0.6, columns: list[str] = PANEL_COLUMNS, first: str | None = None,
+) -> DataFrame:
+    """Merged rows turned into the panel's ``columns``, every double rounded half to even at four places.
+
+    Rows with a row id, written beforehand, only send their keys and measures through the
+    growth scan. ``first`` adds a column that marks each company's first row.
+    """
     df = with_ratios(merged_rows, threshold)
-    if growth:
-        df = add_growth(df)
+    if first or any(g in columns for g in GROWTH_KPIS):
+        if ROW_ID in df.columns:
+            df = df.join(add_growth(df, keep=[ROW_ID], first=first), ROW_ID)
+        else:
+            df = add_growth(df, keep=[c for c in columns if c not in GROWTH_KPIS], first=first)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*rounded([c for c in PANEL_COLUMNS if c in types], types))
+    return df.select(*rounded(columns, types), *([first] if first else []))
 
 
-def build_panel(inputs: PanelInputs, threshold: float = 0.6, growth: bool = True) -> DataFrame:
-    """The 40-column panel; without ``growth`` it lacks the three growth columns.
+def build_panel(inputs: PanelInputs, threshold: float = 0.6, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
+    """The panel, or only some of its ``columns``.
 
     Growth needs a sort of all rows, so jobs that do not use it should leave it out.
     """
-    return finished_panel(merged(inputs), threshold, growth)
+    rows = merged(inputs)
+    if set(columns) == set(PANEL_COLUMNS):
+        rows = checkpoint(with_row_id(rows))
+    return finished_panel(rows, threshold, columns)
 
 
 def ratio_view(inputs: PanelInputs) -> DataFrame:
@@ -122,7 +147,7 @@ def ratio_view(inputs: PanelInputs) -> DataFrame:
 
 def growth_view(inputs: PanelInputs, fill_gaps: bool = True) -> DataFrame:
     """Growth of revenue, net income and EPS of every panel row, rounded as in the panel."""
-    df = add_growth(drop_sparse_rows(merged(inputs)), fill_gaps=fill_gaps)
+    df = add_growth(drop_sparse_rows(merged(inputs)), fill_gaps=fill_gaps, keep=["symbol", "fiscal_year"])
     return df.select("symbol", "fiscal_year", *[round4_even(F.col(g)).alias(g) for g in GROWTH_KPIS])
 
 
@@ -138,24 +163,34 @@ class PanelBuildReport:
     sanity_checks: DataFrame
 
 
+def _observed(df: DataFrame, path: str, *counts: F.Column, drop: str = "") -> dict:
+    """Write ``df`` without ``drop`` to ``path``; returns ``counts`` of the rows as they are written."""
+    seen = Observation()
+    df.observe(seen, *counts).drop(drop).write.mode("overwrite").parquet(path)
+    return seen.get
+
+
 def write_panel(inputs: PanelInputs, path: str, threshold: float = 0.6) -> PanelBuildReport:
     """Build the panel, write it to ``path`` (replacing earlier output) and validate it.
 
-    The merged rows are written once beside the panel; the panel and the count of dropped
-    rows both start from them. Validation reads the written panel. Checks report and never
+    The merged rows are written once beside the panel, which starts from them. All counts
+    come from the two passes that write, so nothing is read again. Checks report and never
     stop the job.
     """
-    from finpanel.operators import quality
-
     spark = inputs.profiles.sparkSession
-    merged(inputs).write.mode("overwrite").parquet(f"{path}_merged")
-    rows = spark.read.parquet(f"{path}_merged")
-    finished_panel(rows, threshold).write.mode("overwrite").parquet(path)
-    panel = spark.read.parquet(path)
-    summary = quality.panel_summary(panel).first()
-    dropped = rows.filter(sparse_condition(NON_KEY, threshold)).count()
+    dropped = _observed(
+        with_row_id(merged(inputs)), f"{path}_merged", F.count_if(sparse_condition(NON_KEY, threshold)).alias("dropped")
+    )
+    panel = finished_panel(spark.read.parquet(f"{path}_merged"), threshold, first="first")
+    names = [*NUMERIC_COLUMNS, *quality.sanity_rules(), "rows", "companies"]
+    seen = _observed(
+        panel, path, *quality.null_counts(), *quality.sanity_counts(),
+        F.count_if(F.col("first") & F.col("symbol").isNotNull()).alias("companies"),
+        F.collect_set(F.col("fiscal_year_int").cast("int")).alias("years"), drop="first",
+    )
+    counts = spark.createDataFrame([[seen.get(n) or 0 for n in names]], ", ".join(f"{n} long" for n in names))
     return PanelBuildReport(
-        rows=summary["rows"], companies=summary["companies"], years=list(summary["years"]),
-        dropped_rows=dropped, null_profile=quality.null_profile(panel),
-        sanity_checks=quality.sanity_checks(panel),
+        rows=seen.get("rows") or 0, companies=seen.get("companies") or 0, years=sorted(seen.get("years") or []),
+        dropped_rows=dropped.get("dropped") or 0, null_profile=quality.null_profile_of(counts),
+        sanity_checks=quality.sanity_checks_of(counts),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from finpanel.operators import warehouse
 from finpanel.plans import panel as panel_plan
 from finpanel.plans import publish
-from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS, vendor_column
+from finpanel.schema import PANEL_COLUMNS, STATEMENT_TABLES, STATEMENTS, USUAL_METRICS, vendor_column
 from finpanel.sources import csv, storage
 from finpanel.sources import payloads as pl
 from finpanel.sources.bucketed import BucketedTables
@@ -69,6 +69,14 @@ def collect_stage(payloads: DataFrame, universe: DataFrame, root: str) -> None:
     storage.commit_group(spark, root, RAW_GROUP, version, ["statements_long", "company_profiles"])
 
 
+def union_stage(spark: SparkSession, root: str) -> DataFrame:
+    """The collected statements of all kinds as one table, written beside them with every metric."""
+    wide = {kind: read_group(spark, root, RAW_GROUP, table) for kind, table in STATEMENT_TABLES.items()}
+    path = _group_path(root, "union", storage.new_version(), "statements")
+    pl.statement_union(wide, [m for found in USUAL_METRICS.values() for m in found]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def panel_stage(spark: SparkSession, metric_map: DataFrame, root: str) -> None:
     """Panel build from the collected tables, written as its own table."""
     tables = {t: read_group(spark, root, RAW_GROUP, t) for t in STATEMENT_TABLES.values()}
@@ -157,18 +165,18 @@ def refresh_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _panel_for(latest: DataFrame, universe: DataFrame, metrics: list[dict]) -> DataFrame:
+def panel_for(latest: DataFrame, universe: DataFrame, metrics: list[dict]) -> DataFrame:
     """Panel rows of the symbols whose latest fetches are given (every step is per symbol).
 
     Metric names follow the full run's column rule; a mapped metric that these symbols lack
     is NULL for them.
     """
-    long_rows = pl.explode_items(latest.filter(F.col("kind").isin(*STATEMENTS))).select(*pl.LONG_COLUMNS)
+    long_rows = storage.checkpoint(pl.explode_items(latest.filter(F.col("kind").isin(*STATEMENTS))).select(*pl.LONG_COLUMNS))
     seen = pl.statement_metrics(long_rows)
     statements = {}
     for kind in STATEMENTS:
         mapped = [vendor_column(m["vendor_name"]) for m in metrics if m["statement"] == kind]
-        wide = pl.wide_statement(long_rows, kind, [m for m in seen[kind] if vendor_column(m) in mapped])
+        wide = pl.wide_statement(long_rows, kind, [c for c in seen[kind] if c in mapped])
         statements[kind] = wide.withColumns({c: F.lit(None).cast("double") for c in mapped if c not in wide.columns})
     symbols = latest.select("symbol").distinct()
     profiles = pl.profiles_from_latest(latest, universe.join(symbols, "symbol", "left_semi"))
@@ -212,7 +220,7 @@ def incremental_refresh(
         old = store.read("latest_fetches", touched)
         store.replace("latest_fetches", batch if old is None else pl.latest_fetches(old.unionByName(batch)), touched)
         latest = store.read("latest_fetches", touched).join(changed, "symbol", "left_semi")
-        fresh = _panel_for(latest, universe, metrics)
+        fresh = panel_for(latest, universe, metrics)
         fresh.write.parquet(f"{scratch}/fresh")
         fresh = spark.read.schema(fresh.schema).parquet(f"{scratch}/fresh")
         facts, before = warehouse.financials_fact(fresh), store.read("financials")

@@ -87,7 +87,8 @@ def revenue_history(facts: DataFrame) -> DataFrame:
         scaled_round(F.col("revenue"), 10 ** 9, 2).alias("_rb"),
         F.col("revenue").cast("decimal(38,0)").alias("_rev"),
     )
-    scanned = ordered_scan(staged, "symbol", order, lags={"_prior": "_rb"}, sums={"_cum": "_rev"})
+    scanned = ordered_scan(staged, "symbol", order, lags={"_prior": "_rb"}, sums={"_cum": "_rev"},
+                           keep=["symbol", "name", "fiscal_year_int", "revenue_growth", "_rb"])
     return scanned.select(
         "symbol", "name", _year(),
         F.col("_rb").alias("revenue_b"),

@@ -9,6 +9,23 @@ AMOUNTS = [
     "long_term_debt", "cash", "operating_cashflow", "free_cashflow", "capex",
 ]
 
+# Metrics that every statement vendor is expected to send, by statement, as raw column names.
+USUAL_METRICS = {
+    "income": [
+        "total_revenue", "cost_of_revenue", "gross_profit", "operating_income", "ebitda",
+        "interest_expense", "tax_provision", "net_income", "basic_eps", "diluted_eps",
+    ],
+    "balance": [
+        "total_assets", "current_assets", "cash_and_cash_equivalents", "inventory", "goodwill",
+        "total_liabilities_net_minority_interest", "current_liabilities", "long_term_debt",
+        "stockholders_equity", "retained_earnings",
+    ],
+    "cashflow": [
+        "operating_cash_flow", "capital_expenditure", "free_cash_flow",
+        "depreciation_and_amortization", "cash_dividends_paid", "repurchase_of_capital_stock",
+    ],
+}
+
 STATEMENTS = ["income", "balance", "cashflow"]
 
 # Raw statement table of each statement kind.

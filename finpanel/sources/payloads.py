@@ -12,13 +12,15 @@ and no join back to the payloads is needed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from finpanel.functions.maps import lookup_default
-from finpanel.schema import STATEMENTS, STATEMENT_TABLES, vendor_column
+from finpanel.schema import STATEMENTS, STATEMENT_TABLES
 
 PAYLOAD_SCHEMA = StructType([
     StructField("fetch_id", LongType()),
@@ -36,6 +38,8 @@ KINDS = STATEMENTS + ["info"]
 OBJECT = "map<string,string>"
 PERIOD_ITEMS = "map<string,double>"
 
+#: Keys of the wide statements put together.
+WIDE_KEYS = ["symbol", "statement", "fiscal_year"]
 LONG_COLUMNS = ["symbol", "statement", "fiscal_year", "metric", "value"]
 
 
@@ -120,30 +124,49 @@ def collect_statements(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     return explode_items(latest).select(*LONG_COLUMNS)
 
 
+def metric_column() -> F.Column:
+    """Wide column of a vendor metric: lower case, spaces as underscores, as ``vendor_column`` does.
+
+    Spellings that differ only in that share a column. A metric named like a key gets an
+    underscore at its end.
+    """
+    name = F.lower(F.replace("metric", F.lit(" "), F.lit("_")))
+    return F.when(name.isin(*WIDE_KEYS), F.concat(name, F.lit("_"))).otherwise(name)
+
+
 def statement_metrics(long_rows: DataFrame) -> dict[str, list[str]]:
-    """Distinct metric names per statement kind: the columns of the wide tables."""
+    """The metric columns of each statement kind's wide table."""
     out: dict[str, list[str]] = {s: [] for s in STATEMENTS}
-    for r in long_rows.select("statement", "metric").distinct().collect():
-        out.setdefault(r["statement"], []).append(r["metric"])
+    for r in long_rows.select("statement", metric_column().alias("column")).distinct().collect():
+        out.setdefault(r["statement"], []).append(r["column"])
     return {k: sorted(v) for k, v in out.items()}
 
 
-def wide_statement(long_rows: DataFrame, statement: str, metrics: list[str]) -> DataFrame:
+def wide_statement(long_rows: DataFrame, statement: str, columns: list[str]) -> DataFrame:
     """One row per (symbol, fiscal_year) and one double column per metric of a statement.
 
-    Columns are named by the vendor metric name in lower case with spaces as underscores,
-    like the raw statement tables, so the panel build reads either.
+    ``columns`` comes from ``statement_metrics``; names are those of the raw statement
+    tables, so the panel build reads either. Where two spellings of a metric meet in one
+    row, a value wins over NULL.
     """
     rows = long_rows.filter(F.col("statement") == statement)
-    if not metrics:
+    if not columns:
         return rows.select("symbol", "fiscal_year").limit(0)
-    names: dict[str, str] = {}
-    for m in metrics:
-        other = names.setdefault(vendor_column(m), m)
-        if other != m:
-            raise ValueError(f"metrics {other!r} and {m!r} map to the same column {vendor_column(m)!r}")
-    wide = rows.groupBy("symbol", "fiscal_year").pivot("metric", metrics).agg(F.first("value"))
-    return wide.withColumnsRenamed({m: vendor_column(m) for m in metrics})
+    rows = rows.withColumn("_column", metric_column())
+    return rows.groupBy("symbol", "fiscal_year").pivot("_column", columns).agg(F.max("value"))
+
+
+def statement_union(wide: dict[str, DataFrame], listed: list[str]) -> DataFrame:
+    """The wide statements of all kinds as one table: symbol, statement, fiscal_year, then the metrics.
+
+    Columns are matched by name, and a metric that a kind lacks is NULL there. The ``listed``
+    metrics come first and always exist; every other metric that arrived follows by name.
+    """
+    tagged = [df.withColumn("statement", F.lit(kind)) for kind, df in wide.items()]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    union = union.withColumns({c: F.lit(None).cast("double") for c in listed if c not in union.columns})
+    more = sorted(c for c in union.columns if c not in listed and c not in WIDE_KEYS)
+    return union.select(*WIDE_KEYS, *listed, *(F.col(f"`{c.replace('`', '``')}`") for c in more))
 
 
 def collect_profiles(payloads: DataFrame, universe: DataFrame) -> DataFrame:

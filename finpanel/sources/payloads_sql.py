@@ -6,6 +6,8 @@ Spark parser, over ``statement_payloads`` and ``universe`` registered as views.
 
 from __future__ import annotations
 
+from finpanel.schema import USUAL_METRICS
+
 CLASSIFIED_CTE = """
 classified AS (
   SELECT p.*,
@@ -36,6 +38,11 @@ valued AS (
 COLLECT_STATEMENTS_SQL = "WITH " + CLASSIFIED_CTE + "," + ITEMS.format(source="latest", extra="") + """
 SELECT symbol, statement, fiscal_year, metric, value FROM valued"""
 
+STATEMENT_UNION_SQL = "WITH " + CLASSIFIED_CTE + "," + ITEMS.format(source="latest", extra="") + f"""
+SELECT symbol, statement, fiscal_year, {", ".join(
+    f"max(value) FILTER (lower(replace(metric, ' ', '_')) = '{m}') AS {m}" for found in USUAL_METRICS.values() for m in found
+)} FROM valued GROUP BY ALL"""
+
 INGEST_REJECTS_SQL = "WITH " + CLASSIFIED_CTE + """
 SELECT fetch_id, symbol, kind, reason FROM classified WHERE reason IS NOT NULL"""
 

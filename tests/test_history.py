@@ -6,9 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from finpanel.plans import extras, history
+from builders import METRICS, metric_map
+from finpanel.plans import extras, history, refresh
 from finpanel.schema import PANEL_DDL
 from finpanel.sources import csv
+from finpanel.sources import payloads as pl
 
 JAN, FEB, MAR = date(2026, 1, 31), date(2026, 2, 28), date(2026, 3, 31)
 
@@ -73,3 +75,36 @@ def test_raw_csv_keeps_text_and_names_columns_by_header(spark, tmp_path):
     back = csv.read_text_table(spark, str(tmp_path / "t.csv"))
     assert back.columns == ["symbol", "total_revenue", "other"]
     assert sorted(map(tuple, back.filter(F.col("symbol").isNotNull()).collect())) == sorted(rows)
+
+
+def test_monthly_panels_equal_refreshes_up_to_each_month(spark, sf0001, tmp_path):
+    payloads, universe = pl.read_payloads(spark, f"{sf0001}/statement_payloads.parquet"), pl.read_universe(spark, f"{sf0001}/universe.parquet")
+    metric_map = spark.read.parquet(f"{sf0001}/metric_map.parquet")
+    panels = history.point_in_time_panel(payloads, universe, metric_map, str(tmp_path / "months"))
+    months = history.landing_months(payloads)
+    assert [r[0] for r in panels.select("as_of").distinct().orderBy("as_of").collect()] == months
+    for month in (months[1], months[-1]):
+        end = (month - date(1970, 1, 1)).days * history.DAY + history.DAY - 1
+        root = str(tmp_path / str(month))
+        refresh.incremental_refresh(spark, payloads, universe, metric_map, root, end)
+        want, got = refresh.read_incremental(spark, root), panels.filter(panels.as_of == month).drop("as_of")
+        assert want.count() == got.count() > 0 and want.exceptAll(got).isEmpty()
+
+
+def test_months_without_news_repeat_the_panel(spark, tmp_path):
+    """Made-up payloads: one company, restated in March; a redelivered copy and an unusable fetch change nothing."""
+    def income(fetch_id, fetched, landed, revenue):
+        body = '{"2024-12-31": {' + ", ".join(f'"{m[0]}": {revenue}' for m in METRICS if m[2] == "income") + "}}"
+        return fetch_id, "AAA", "income", "ok", body, datetime(2026, *fetched), datetime(2026, *landed)
+
+    info = (9, "AAA", "info", "ok", '{"marketCap": 5}', datetime(2026, 1, 2), datetime(2026, 1, 2))
+    balance = (8, "AAA", "balance", "ok", '{"2024-12-31": {"Total Assets": 4, "Long Term Debt": 1, "Stockholders Equity": 2}}', datetime(2026, 1, 2), datetime(2026, 1, 2))
+    first, restated = income(1, (1, 5), (1, 5), 10), income(2, (2, 20), (3, 1), 30)
+    other = (7, "ZZZ", "income", "error", "none", datetime(2026, 2, 1), datetime(2026, 2, 1))
+    late = income(3, (1, 1), (4, 1), 99)  # landed last, but fetched before the others
+    rows = [info, balance, first, first[:-1] + (datetime(2026, 2, 3),), other, restated, late]
+    payloads = spark.createDataFrame(rows, pl.PAYLOAD_SCHEMA)
+    universe = spark.createDataFrame([("AAA", "Alpha")], pl.UNIVERSE_SCHEMA)
+    panels = history.point_in_time_panel(payloads, universe, metric_map(spark), str(tmp_path))
+    got = {r.as_of.month: (r.symbol, r.name, r.revenue, r.equity) for r in panels.collect()}
+    assert got == {m: ("AAA", "Alpha", 30.0 if m >= 3 else 10.0, 2.0) for m in (1, 2, 3, 4)}

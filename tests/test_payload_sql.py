@@ -18,6 +18,7 @@ CASES = [
     (jobs.restated_values, Q.RESTATED_VALUES_SQL),
     (jobs.universe_fetch_gaps, Q.UNIVERSE_FETCH_GAPS_SQL),
     (jobs.fetch_latency, Q.FETCH_LATENCY_SQL),
+    (jobs.panel_schema_drift_union, Q.STATEMENT_UNION_SQL),
     (jobs.statement_upsert, Q.STATEMENT_UPSERT_SQL),
 ]
 

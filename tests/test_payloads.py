@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from finpanel.plans import refresh
+from finpanel.schema import USUAL_METRICS
 from finpanel.sources import payloads as pl
 
 UNIVERSE = [("AAA", "Alpha"), ("BBB", "Beta"), ("CCC", "Gamma")]
@@ -72,3 +74,25 @@ def test_upsert_keeps_dropped_items_and_is_idempotent(spark):
         return sorted((r["metric"], r["value"], r["fetch_id"]) for r in df.collect())
     assert rows_of(once) == [("EBITDA", 3.0, 1), ("Total Revenue", 2.0, 2)]
     assert rows_of(twice) == rows_of(once)
+
+
+def test_drifting_statements_are_put_together_by_metric_name(spark, tmp_path):
+    """Two companies whose vendors send other metrics, in another order and spelling."""
+    rows = [
+        (1, "AAA", "income", "ok", '{"2023-12-31": {"Total Revenue": 1.0, "EBITDA": null, "Ad Spend": 7}}', 1, 1),
+        (2, "BBB", "income", "ok", '{"2023-12-31": {"EBITDA": 4, "total revenue": null, "Total Revenue": 2}, "2022-12-31": {"total revenue": 3}}', 1, 1),
+        (3, "AAA", "balance", "ok", '{"2023-12-31": {"Goodwill": 5, "Statement": 6}}', 1, 1),
+        (4, "CCC", "cashflow", "ok", "{}", 1, 1),
+    ]
+    root = str(tmp_path)
+    refresh.collect_stage(_payloads(spark, rows), _universe(spark), root)
+    union = refresh.union_stage(spark, root)
+    usual = [m for found in USUAL_METRICS.values() for m in found]
+    assert union.columns == [*pl.WIDE_KEYS, *usual, "ad_spend", "statement_"]
+    shown = union.select("symbol", "statement", union.fiscal_year.cast("string"), "total_revenue", "ebitda", "goodwill", "ad_spend", "statement_")
+    assert sorted(map(tuple, shown.collect())) == [
+        ("AAA", "balance", "2023-12-31", None, None, 5.0, None, 6.0),
+        ("AAA", "income", "2023-12-31", 1.0, None, None, 7.0, None),
+        ("BBB", "income", "2022-12-31", 3.0, None, None, None, None),
+        ("BBB", "income", "2023-12-31", 2.0, 4.0, None, None, None),
+    ]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from finpanel import jobs
+from finpanel.operators import sequence
+from finpanel.plans import history
 from finpanel.plans import panel as panel_plan
+from finpanel.sources import storage
 
 
 def _plan(df) -> str:
@@ -56,3 +60,29 @@ def test_statement_merge_shuffles_each_table_once(spark, sf0001):
     # joined rows are not shuffled again before the profile join
     assert plan.count("SortMergeJoin") == 4
     assert len([ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln and "fiscal_year" in ln]) == 4
+
+
+@pytest.mark.parametrize("job,most", [
+    (jobs.master_panel, {"row_id"}), (jobs.panel_growth, {"fiscal_year"}), (jobs.growth_unfilled, {"fiscal_year"}),
+    (jobs.health_score, {"fiscal_year", "fiscal_year_int", "name", "sector", *jobs.HEALTH}),
+    (jobs.dash_growth_consistency_sector, {"fiscal_year", "fiscal_year_int", "name", "sector"}),
+])
+def test_growth_scan_writes_keys_and_measures_only(spark, sf0001, monkeypatch, job, most):
+    written = []
+    monkeypatch.setattr(sequence, "checkpoint", lambda df: written.append(set(df.columns)) or storage.checkpoint(df))
+    job(spark, sf0001)
+    assert written and all(columns <= {"symbol", "revenue", "net_income", "eps", "_mid", *most} for columns in written)
+
+
+def test_monthly_panels_take_the_same_jobs_for_any_number_of_months(spark, sf0001, monkeypatch, tmp_path):
+    eager = []
+    for module in (sequence, panel_plan, history, history.refresh.storage):
+        monkeypatch.setattr(module, "checkpoint", lambda df, keep=storage.checkpoint: eager.append(1) or keep(df))
+    payloads, universe = jobs._payload_inputs(spark, sf0001)
+    steps = []
+    early = payloads.filter(payloads.landed_at < F.lit(history.landing_months(payloads)[1]))
+    for some in (early, payloads):
+        eager.clear()
+        history.point_in_time_panel(some, universe, spark.read.parquet(f"{sf0001}/metric_map.parquet"), str(tmp_path / str(len(steps))))
+        steps.append((len(history.landing_months(some)), len(eager)))
+    assert steps[0][0] < steps[1][0] and steps[0][1] == steps[1][1]

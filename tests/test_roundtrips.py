@@ -122,15 +122,6 @@ def test_views_answer_sql(spark, sf0001):
     assert by_sector.agg({"n": "sum"}).first()[0] == spark.table("companies").count()
 
 
-def test_schema_drift_union_keeps_every_row_and_column(spark, sf0001):
-    out = jobs.panel_schema_drift_union(spark, sf0001)
-    parts = [read_table(spark, sf0001, t) for t in ["income_statements", "balance_sheets", "cash_flows"]]
-    assert out.count() == sum(p.count() for p in parts)
-    assert set(out.columns) == set().union(*[set(p.columns) for p in parts]) | {"statement"}
-    income_only = out.filter("statement = 'income'")
-    assert income_only.filter("total_assets IS NOT NULL").count() == 0
-
-
 def test_reports_run_counts_match_the_reports(spark, sf0001):
     counts = {r["report_name"]: r["rows"] for r in jobs.reports_run(spark, sf0001).collect()}
     assert counts["latest_snapshot"] == jobs.latest_snapshot(spark, sf0001).count()
