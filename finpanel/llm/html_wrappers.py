@@ -25,10 +25,13 @@ from pyspark.sql.types import StringType
 
 from finpanel.llm.scratch import written
 
+#: A tag ends before the next one begins, so that broken markup is read once, not again from every ``<``.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^<>\"'])*+)>", re.S | re.I,
 )
+#: Containers nested deeper than this count as part of the one around them; their text stays.
+MAX_DEPTH = 64
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -89,6 +92,7 @@ def _unmark_frames(labels: list[str], found: list[tuple[tuple[int, ...], str, st
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """(token, text) of each block of text in page order; the token is its containers and kind."""
     page, out, stack, labels, text, kind, at = page or "", [], [], [], [], "text", 0
+    deeper: dict[str, int] = {}
 
     def close() -> None:
         said = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -99,23 +103,28 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     for m in _MARKUP.finditer(page):
         text.append(page[at:m.start()])
         at, tag = m.end(), (m[3] or "").lower()
-        if not tag or tag in INLINE and not (m[4] and _label(tag, m[4])[0] == "-"):
+        if not tag or tag in INLINE:
             continue
         close()
         if m[2]:
             kind = "text"
             open_tags = [t for t, _ in stack]
-            if tag in open_tags:
+            if deeper.get(tag):
+                deeper[tag] -= 1
+            elif tag in open_tags:
                 del stack[len(open_tags) - 1 - open_tags[::-1].index(tag):]
         elif tag not in _VOID:
             label = _label(tag, m[4])
-            if tag in CONTAINERS or label[0] == "-":
+            if len(stack) == MAX_DEPTH and (tag in CONTAINERS or label[0] == "-"):
+                deeper[tag] = deeper.get(tag, 0) + 1
+                kind = "text"
+            elif tag in CONTAINERS or label[0] == "-":
                 stack.append((tag, len(labels)))
                 labels.append(label)
                 kind = "text"
             else:
                 kind = tag
-    text.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))  # a tag cut off at the end
+    text.append(re.sub(r"<[a-zA-Z/!][^<>]*+\Z", "", page[at:]))  # a tag cut off at the end
     close()
     _unmark_frames(labels, out)
     return [(">".join([*(labels[i] for i in path), kind]), said) for path, kind, said in out]
@@ -181,9 +190,9 @@ def _template(found: list[tuple[str, str]]) -> str:
 
 
 def _stream(page: str | None) -> tuple[str, str]:
-    """A page's template, and its folded tokens as JSON, with the text of those that don't repeat hashed away to a slot or kept short."""
+    """A page's template, and its folded tokens as JSON, with a hash in place of a long text."""
     found = blocks(page)
-    return _template(found), json.dumps(folded([[token, False, False, text if len(text) <= 80 else None, text.count(" ") + 1] for token, text in found]))
+    return _template(found), json.dumps(folded([[token, False, False, text if len(text) <= 80 else hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest(), text.count(" ") + 1] for token, text in found]))
 
 
 def _merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

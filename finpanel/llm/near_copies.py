@@ -2,43 +2,44 @@
 
 Documents with the same set of shingles form one class. Every class has a MinHash
 signature, and each tree of the forest sorts the classes by the signature's values in an
-order of its own. Classes next to each other in a tree share the longest common prefix, so
-they are compared first; where many classes are alike, neighbours simply agree on more
-values, so the depth adapts to each region and no bucket is ever expanded into pairs.
-
-Pairs whose signatures look similar enough are confirmed on the full sets. The first pass
-over the forest confirms each class's most similar partner and its smallest likely one,
-which joins most groups. The second pass sorts only classes that have a partner, each with
-its group, and confirms every pair that still runs between two groups. A pair inside a group
-cannot change the result, so it is never written.
+order of its own. Classes with a common prefix in a tree form a run and are compared with
+each other. Where many classes are alike, a run is split by longer and longer prefixes until
+it is short, so the depth adapts to each region. A run that stays long is compared block by
+block, and no run is ever expanded into all its pairs.
+
+Pairs are written only if they can be similar enough: where one set has an odd number of
+shingles in a hash range and the other an even one, the sets differ, which bounds what they
+share. Such pairs are confirmed on the full sets. The first pass over the forest
+confirms each class's most similar partner and its smallest likely one, which joins most
+groups. The second confirms every pair that still runs between two groups. A pair inside a
+group cannot change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from finpanel.llm.components import components
+from finpanel.llm.runs import closest, pairs_in_runs
 from finpanel.llm.scratch import written
 from finpanel.llm.words import as_long, mixed, shingle_hashes, word_hashes
 
 HASHES = 128
 TREES = 20
-DEPTH = 14
-MIN_PREFIX = 3
-NEIGHBOURS = 12
-LIKELY = 0.86
-#: Pairs that look this similar are linked but for one in thousands; they stand in for pairs around them.
-SURE = 0.9
-SLACK = 0.16
+#: Prefix lengths at which a tree's runs are split.
+DEPTHS = (3, 5, 8, 11, 14)
+#: Classes that a run may hold before it is split further.
+RUN_ROWS = 1024
+#: Hash ranges of which a class notes whether they hold an odd number of its shingles.
+RANGES = 2048
 
 _rng = np.random.default_rng(77)
 _FACTORS = _rng.integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 _OFFSETS = _rng.integers(1, 2**63, HASHES, dtype=np.uint64)
-_ORDERS = np.stack([_rng.permutation(HASHES)[:DEPTH] for _ in range(TREES)])
+_ORDERS = np.stack([_rng.permutation(HASHES)[:DEPTHS[-1]] for _ in range(TREES)])
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -56,75 +57,43 @@ def _profile(text: str | None, width: int):
         return None, 0, None, None
     values = minhash(shingles)
     low = (values & np.uint64(255)).astype(np.uint8)
-    half = ((values >> np.uint64(8)) & np.uint64(15)).astype(np.uint8)
     orders = [bytes([t]) + low[order].tobytes() for t, order in enumerate(_ORDERS)]
+    parity = np.packbits(np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=RANGES) & 1)
     key = mixed(shingles.sum(keepdims=True) + np.uint64(len(shingles)))[0]
-    return as_long(key), len(shingles), orders, (half[::2] | (half[1::2] << 4)).tobytes()
-
-
-def _needed(pairs: pd.DataFrame) -> pd.DataFrame:
-    """``pairs`` without those whose ends are tied by a chain of surer pairs, which all stay."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.get(x, x) != x:
-            root[x] = x = root.get(root[x], root[x])
-        return x
-
-    keep = []
-    pairs = pairs.drop_duplicates().sort_values("alike", ascending=False, ignore_index=True)
-    for a, b, alike in zip(pairs["a"].tolist(), pairs["b"].tolist(), pairs["alike"].tolist()):
-        a, b = find(a), find(b)
-        keep.append(a != b)
-        if a != b and alike >= SURE:
-            root[max(a, b)] = min(a, b)
-    return pairs[keep]
-
-
-def _closest(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Each end's most similar partner and its smallest likely one, as (a, b, alike)."""
-    both = pd.concat([pairs, pairs.rename(columns={"a": "b", "b": "a"})])
-    nearest = both.sort_values(["alike", "b"]).drop_duplicates("a", keep="last")
-    likely = both[both["alike"] >= LIKELY].sort_values("b").drop_duplicates("a")
-    return pd.concat([nearest, likely])
-
-
-def _neighbours(least: float, pick: Callable[[pd.DataFrame], pd.DataFrame]):
-    """Pairs among sorted forest rows that share a prefix and look at least ``least`` similar.
-
-    Rows of one group are not paired. ``pick`` chooses which pairs of a batch are returned.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, roots = np.empty(0, np.int64), np.empty(0, np.int64)
-        orders, sketches = np.empty((0, DEPTH + 1), np.uint8), np.empty((0, HASHES // 2), np.uint8)
-        for batch in batches:
-            if not len(batch):
-                continue
-            fresh = len(keys)
-            keys = np.concatenate([keys, batch["set_key"].to_numpy(np.int64)])
-            roots = np.concatenate([roots, batch["root"].to_numpy(np.int64)])
-            orders = np.concatenate([orders, np.frombuffer(b"".join(batch["position"]), np.uint8).reshape(-1, DEPTH + 1)])
-            sketches = np.concatenate(
-                [sketches, np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, HASHES // 2)]
-            )
-            near = []
-            for gap in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-                right = np.arange(max(fresh, gap), len(keys))
-                right = right[roots[right] != roots[right - gap]]
-                right = right[(orders[right, :MIN_PREFIX + 1] == orders[right - gap, :MIN_PREFIX + 1]).all(axis=1)]
-                differ = sketches[right] ^ sketches[right - gap]
-                same = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
-                alike = (same / HASHES - 1 / 16) * 16 / 15
-                take = alike >= least
-                a, b = keys[right[take]], keys[right[take] - gap]
-                near.append(pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "alike": alike[take]}))
-            if near:
-                yield pick(pd.concat(near))
-            keys, roots = keys[-NEIGHBOURS:], roots[-NEIGHBOURS:]
-            orders, sketches = orders[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
-
-    return run
+    return as_long(key), len(shingles), orders, parity.tobytes()
+
+
+def _alike(percent: int):
+    """The highest similarity that two classes can have by their sizes and parities; NaN if it is too low."""
+
+    def test(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        out = np.full(len(left), np.nan)
+        a, b = rows["n_shingles"][left], rows["n_shingles"][right]
+        near = np.flatnonzero(100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+        differ = rows["parity"][left[near]].view(np.uint64) ^ rows["parity"][right[near]].view(np.uint64)
+        total = (a + b)[near]
+        shared = (total - np.bitwise_count(differ).sum(axis=1, dtype=np.int64)) // 2
+        fits = (100 + percent) * shared >= percent * total
+        out[near[fits]] = (shared / (total - shared))[fits]
+        return out
+
+    return test
+
+
+def _runs(classes: DataFrame) -> DataFrame:
+    """(run, held, set_key): in each tree, the classes that share the shortest prefix that few enough share."""
+    rest = classes.select("set_key", F.explode("positions").alias("position"))
+    parts = []
+    for depth in DEPTHS:
+        rest = rest.withColumn("run", F.xxhash64(F.substring("position", 1, depth + 1)))
+        sizes = rest.groupBy("run").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+        rest = rest.join(sizes, "run")
+        short = F.lit(True) if depth == DEPTHS[-1] else F.col("held") <= RUN_ROWS
+        if depth != DEPTHS[-1]:
+            rest = written(rest)
+        parts.append(rest.filter(short).select("run", "held", "set_key"))
+        rest = rest.filter(~short).select("set_key", "position")
+    return written(reduce(DataFrame.unionAll, parts))
 
 
 def _similar(width: int, percent: int):
@@ -148,7 +117,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     profile = F.udf(
         lambda text: _profile(text, width),
-        "set_key long, n_shingles long, positions array<binary>, sketch binary", useArrow=False,
+        "set_key long, n_shingles long, positions array<binary>, parity binary", useArrow=False,
     )
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = written(
@@ -158,33 +127,33 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
     full = named.filter("set_key is not null")
     classes = written(full.groupBy("set_key").agg(
-        first.alias("first"), F.any_value("positions").alias("positions"), F.any_value("sketch").alias("sketch"),
+        first.alias("first"), *(F.any_value(c).alias(c) for c in ("n_shingles", "positions", "parity")),
     ))
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def forest_pairs(some: DataFrame, pick: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-        forest = some.select("set_key", "root", "sketch", F.explode("positions").alias("position"))
-        return (
-            forest.repartitionByRange(parts, "position", "set_key").sortWithinPartitions("position", "set_key")
-            .mapInPandas(_neighbours(percent / 100 - SLACK, pick), "a long, b long, alike double")
-        )
+    runs = _runs(classes)
 
-    partners = forest_pairs(classes.withColumn("root", F.col("set_key")), _closest).groupBy("a").agg(
-        F.max_by("b", F.struct("alike", "b")).alias("nearest"),
-        F.min(F.when(F.col("alike") >= LIKELY, F.col("b"))).alias("likely"),
-    ).select("a", F.explode(F.array("nearest", "likely")).alias("b")).filter("b is not null")
-    partners = written(partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    def forest_pairs(roots: DataFrame, pick) -> DataFrame:
+        """Pairs of classes in different groups; ``roots`` has the group of every class that has one."""
+        rows = runs.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        open_ = rows.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("run")
+        carried = ["n_shingles", "parity"]
+        rows = rows.join(open_, "run", "left_semi").join(classes.select("set_key", *carried), "set_key")
+        return pairs_in_runs(rows, carried, _alike(percent), pick).select("a", "b").distinct()
 
-    ends = partners.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = classes.join(ends, "set_key").select("set_key", "first.doc_id", "first.text_key")
-    texts = written(
-        docs.withColumn("text_key", F.xxhash64("text")).alias("d")
-        .join(wanted.alias("w"), (F.col("d.text_key") == F.col("w.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
-        .groupBy("w.set_key").agg(F.any_value("d.text").alias("text"))
-    )
+    none = classes.select(F.col("set_key").alias("node"), F.col("set_key").alias("root")).limit(0)
+    partners = forest_pairs(none, closest(percent / 100 + 0.02))
+    partners = written(partners.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
     def confirmed(some: DataFrame) -> DataFrame:
+        ends = some.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        wanted = classes.join(ends, "set_key").select("set_key", "first.doc_id", "first.text_key")
+        texts = written(
+            docs.withColumn("text_key", F.xxhash64("text")).alias("d")
+            .join(wanted.alias("w"), (F.col("d.text_key") == F.col("w.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
+            .groupBy("w.set_key").agg(F.any_value("d.text").alias("text"))
+        )
         left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("right"))
         spread = some.select("a", "b").repartition(parts, "a", "b")  # few bytes, but much work each
@@ -193,12 +162,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     groups = written(components(confirmed(partners)))
 
-    linked = (
-        classes.join(ends, "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("root", F.coalesce("root", "set_key"))
-    )
-    open_pairs = forest_pairs(linked, _needed).select("a", "b").distinct().join(partners, ["a", "b"], "left_anti")
-    more = confirmed(open_pairs)
+    rest = written(forest_pairs(groups, lambda pairs: pairs).join(partners, ["a", "b"], "left_anti"))
+    more = confirmed(rest)
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
     grouped = classes.select("set_key", "first").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")

@@ -128,18 +128,23 @@ def test_repeats_order_texts_that_share_an_id(spark):
     assert all(r.n_removed == r.n_bytes for r in got if r.doc_id is None)
 
 
-def test_top_k_equals_full_scan(spark):
+@pytest.mark.parametrize(("shard", "pack"), [(8192, 32_000_000), (30, 200)])
+def test_top_k_equals_full_scan(spark, monkeypatch, shard, pack):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", shard)
+    monkeypatch.setattr(top_k, "PACK_BYTES", pack)
     rng = np.random.default_rng(2)
-    rows = [(i, rng.normal(0, 0.2, 8).tolist()) for i in range(200)]
-    rows += [(200, None), (220, [float("nan")] * 8), (240, rows[0][1]), (260, [0.0] * 8)]
+    rows = [(i, (rng.normal(0, 0.2, 8) * (rng.random(8) < 0.7)).tolist()) for i in range(200)]
+    rows += [(200, None), (220, [float("nan")] * 8), (240, rows[0][1]), (260, [0.0] * 8), (280, [0.5] * 3), (281, [-0.5] * 3), (300, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = top_k.top_k(vectors.select("vec_id", top_k.quantised(F.col("embedding")).alias("vector")), F.col("vec_id") % 20 == 0, 5)
-    whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows if v and not np.isnan(v[0])}
+    whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows if v is not None and not any(np.isnan(v))}
     want = []
     for q in (i for i in whole if i % 20 == 0):
-        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
+        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:5]
         want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert found.count() == len(want)
+    assert sorted(map(tuple, found.select("vec_id", "rank").collect())) == sorted((i, n) for _, n, i, _ in want)
 
 
 def test_main_text_leaves_out_page_furniture(spark):
@@ -184,6 +189,22 @@ def test_frames_of_a_page_are_no_asides(page):
     assert [said for token, said in found if token in wanted] == [text]
 
 
+def test_inline_elements_stay_whatever_their_class(spark):
+    page = (
+        "<nav>home</nav><article><p>See the <a class='search-link'>search engine</a> page {0}.</p>"
+        "<pre><span class=\"comment\"># note</span> <code class=header>x</code> = {0}</pre><p>Last <em class=ad>one</em></article>"
+    )
+    pages = spark.createDataFrame([(i, "http://a.example/", page.format(i)) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in html_wrappers.main_text(pages).collect()} == {f"See the search engine page {i}. # note x = {i} Last one" for i in range(3)}
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a '", "<script ", "<! ", "<div>x", "</div>", "<div><p>x</p>", "<!--", "&"])
+def test_broken_and_deep_markup_is_read_once(part):
+    found = html_wrappers.blocks(part * (500_000 // len(part)))
+    assert sum(text.count("x") for _, text in found) == ("x" in part) * (500_000 // len(part))
+    assert max((len(token) for token, _ in found), default=0) < 1000
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     first = [["h1", False, False, "A", 1], ["p", False, False, None, 9], ["note", False, False, "same", 1]]
     other = [["h1", False, False, "B", 1], ["p", False, False, None, 9], ["p", False, False, None, 5], ["ad", False, False, "x", 1],
