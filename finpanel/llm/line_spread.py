@@ -117,6 +117,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
 
 def cleaned(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without boilerplate lines and with ``n_chars`` brought up to date; columns unchanged."""
-    out = without_boilerplate(docs.drop("lines_removed"), min_sites)
+    out = without_boilerplate(docs.withColumnRenamed("lines_removed", "_lines_removed"), min_sites)
     changed = F.when(F.col("lines_removed") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.withColumn("n_chars", F.coalesce(changed, F.col("n_chars"))).select(docs.columns)
+    out = out.withColumn("n_chars", F.coalesce(changed, F.col("n_chars"))).drop("lines_removed")
+    return out.withColumnRenamed("_lines_removed", "lines_removed").select(docs.columns)

@@ -24,7 +24,7 @@ from finpanel.llm.scratch import written
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
-#: Parts of a source's stream that are placed side by side.
+#: Parts of a source's stream that are placed side by side, and shards whose draws are summed together.
 STREAM_PARTS = 1024
 
 
@@ -82,31 +82,45 @@ def _permuted(index: pd.Series, size: pd.Series, seed: pd.Series) -> pd.Series:
     return pd.Series(out.astype(np.int64))
 
 
+def _with_sum_ahead(rows: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over the earlier rows of their source, by part and ``order``.
+
+    The parts of a source are summed side by side, so a large source spans many tasks.
+    """
+    before = (W.unboundedPreceding, -1)
+    sums = rows.groupBy("source_no", "part").agg(F.sum(value).alias("offset"))
+    earlier = W.partitionBy("source_no").orderBy("part").rowsBetween(*before)
+    sums = sums.withColumn("offset", F.coalesce(F.sum("offset").over(earlier), F.lit(0)))
+    within = W.partitionBy("source_no", "part").orderBy(*order).rowsBetween(*before)
+    ahead = rows.withColumn("ahead", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return ahead.join(sums, ["source_no", "part"]).withColumn(name, F.col("offset") + F.col("ahead")).drop("part", "ahead", "offset")
+
+
 def mixture_slots(plan: DataFrame, seed: int = 1) -> DataFrame:
     """(shard, source_no, slot, block): which block of which source fills each slot of the mixture."""
-    rows = plan.orderBy("source_no").collect()
-    total = sum(r["slots"] for r in rows)
-    odds = [r["slots"] / total for r in rows] if total else []
+    rows = plan.filter("slots > 0").orderBy("source_no").collect()
+    numbers, total = [r["source_no"] for r in rows], sum(r["slots"] for r in rows)
+    odds = [r["slots"] / total for r in rows]
     shards = math.ceil(total / SHARD_SLOTS)
 
-    @F.udf("array<long>", useArrow=False)
-    def draw(shard: int) -> list[int]:
-        return np.random.default_rng([seed, shard]).multinomial(SHARD_SLOTS, odds).tolist()
+    @F.udf("array<struct<source_no: int, count: long>>", useArrow=False)
+    def draw(shard: int) -> list[tuple[int, int]]:
+        counts = np.random.default_rng([seed, shard]).multinomial(SHARD_SLOTS, odds)
+        return [(numbers[i], int(counts[i])) for i in np.flatnonzero(counts)]
 
-    drawn = plan.sparkSession.range(shards).select(
-        F.col("id").alias("shard"), F.posexplode(draw("id")).alias("source_no", "count")
-    )
-    before = W.partitionBy("source_no").orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
-    drawn = drawn.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    drawn = plan.sparkSession.range(shards).select(F.col("id").alias("shard"), F.explode(draw("id")).alias("drawn"))
+    drawn = written(drawn.select("shard", "drawn.*"))
     sums = drawn.groupBy("source_no").agg(F.sum("count").alias("first"))
-    rest = plan.select("source_no", "slots").join(sums, "source_no").select(
-        F.lit(shards).cast("long").alias("shard"), "source_no", F.greatest(F.col("slots") - F.col("first"), F.lit(0)).alias("count"), "first"
+    first = F.coalesce("first", F.lit(0))
+    rest = plan.filter("slots > 0").join(sums, "source_no", "left").select(
+        F.lit(shards).cast("long").alias("shard"), "source_no", F.greatest(F.col("slots") - first, F.lit(0)).alias("count"), first.alias("first")
     )
-    filled = drawn.unionByName(rest).join(plan.select("source_no", "blocks", "slots"), "source_no")
+    placed = _with_sum_ahead(drawn.withColumn("part", F.floor(F.col("shard") / STREAM_PARTS)), "count", ["shard"], "first")
+    filled = placed.unionByName(rest).join(plan.select("source_no", "blocks", "slots"), "source_no")
     last = F.least(F.col("first") + F.col("count"), F.col("slots")) - 1
-    return filled.filter(last >= F.col("first")).select(
-        "shard", "source_no", "blocks", F.explode(F.sequence("first", last)).alias("slot")
-    ).select(
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = filled.filter(last >= F.col("first")).repartition(tasks, "source_no", "shard")  # few rows, but many slots each
+    return spread.select("shard", "source_no", "blocks", F.explode(F.sequence("first", last)).alias("slot")).select(
         "shard", "source_no", "slot",
         _permuted(F.col("slot") % F.col("blocks"), "blocks", F.col("source_no") + F.lit(seed)).alias("block"),
     )
@@ -118,14 +132,7 @@ def _placed(docs: DataFrame, plan: DataFrame) -> DataFrame:
         plan.select("source_no", F.col("source").alias("_source"), "source_size", "target"),
         F.col("source").eqNullSafe(F.col("_source")),
     ).drop("_source").withColumn("part", F.pmod("order_key", F.lit(STREAM_PARTS)))
-    sums = numbered.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
-    earlier = W.partitionBy("source_no").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    sums = sums.select("source_no", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = W.partitionBy("source_no", "part").orderBy("order_key", "doc_id").rowsBetween(W.unboundedPreceding, -1)
-    placed = numbered.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    return placed.join(sums, ["source_no", "part"]).withColumn("start", F.col("offset") + F.col("ahead")).drop(
-        "part", "ahead", "offset", "order_key"
-    )
+    return _with_sum_ahead(numbered, "size", ["order_key", "doc_id"], "start").drop("order_key")
 
 
 def _pieces(placed: DataFrame, block_words: int) -> DataFrame:

@@ -18,8 +18,8 @@ FAN_OUT = 16
 PAGES_PER_FILE = 1000
 
 
-def archive(pages: DataFrame) -> DataFrame:
-    """Pages as WARC resource records: file, offset, page_id and the bytes of the record.
+def records(pages: DataFrame) -> DataFrame:
+    """Pages as WARC resource records: file, page_id and the bytes of the record, not yet in order.
 
     A file holds consecutive page ids. A null html gives a record with an empty body, and
     pages without an id are spread by a hash of the record over files of their own, with
@@ -34,11 +34,24 @@ def archive(pages: DataFrame) -> DataFrame:
     )
     record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
     unnamed = -1 - F.pmod(F.xxhash64(record), F.lit(unnamed_files))
-    records = pages.select(
+    return pages.select(
         F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), unnamed).alias("file"), "page_id", record.alias("record"),
     )
-    ahead = W.partitionBy("file").orderBy("page_id", F.xxhash64("record")).rowsBetween(W.unboundedPreceding, -1)
-    return records.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(ahead), F.lit(0)).cast("long"))
+
+
+def placed(hashed: DataFrame) -> DataFrame:
+    """``hashed`` (file, page_id, digest, n_bytes) with each record's byte ``offset`` in its file.
+
+    Only the columns given are shuffled, so an audit that needs no record bytes moves none.
+    """
+    ahead = W.partitionBy("file").orderBy("page_id", "digest").rowsBetween(W.unboundedPreceding, -1)
+    return hashed.withColumn("offset", F.coalesce(F.sum("n_bytes").over(ahead), F.lit(0)).cast("long"))
+
+
+def archive(pages: DataFrame) -> DataFrame:
+    """The archive of ``pages``: file, offset, page_id and the bytes of each record."""
+    hashed = records(pages).withColumns({"digest": F.sha2("record", 256), "n_bytes": F.octet_length("record")})
+    return placed(hashed).select("file", "offset", "page_id", "record")
 
 
 def _nodes(below: DataFrame, width: int) -> DataFrame:
@@ -50,10 +63,10 @@ def _nodes(below: DataFrame, width: int) -> DataFrame:
     ).withColumnRenamed("parent", "node")
 
 
-def _tree(records: DataFrame, levels: int) -> list[DataFrame]:
+def _tree(replica: DataFrame, levels: int) -> list[DataFrame]:
     """Digests of the records and of every level above them, up to one root per file."""
-    digest = F.sha2("record", 256)
-    out = [written(records.select("file", F.col("offset").alias("node"), digest.alias("digest")).distinct())]
+    digest = F.sha2("record", 256) if "record" in replica.columns else F.col("digest")
+    out = [written(replica.select("file", F.col("offset").alias("node"), digest.alias("digest")).distinct())]
     for level in range(levels):
         out.append(written(_nodes(out[-1], RANGE_BYTES if level == 0 else FAN_OUT)))
     return out
@@ -62,8 +75,9 @@ def _tree(records: DataFrame, levels: int) -> list[DataFrame]:
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ: file, offset, and ``status`` changed, missing or extra in the replica.
 
-    Both tables have file, offset (long) and record (binary). Equal rows count once. Equal
-    replicas, empty ones too, give no rows.
+    Both tables have file, offset (long) and record (binary), or in its place the SHA-256 of
+    the stored bytes as ``digest``. Equal rows count once. Equal replicas, empty ones too,
+    give no rows.
     """
     last = original.select("offset").unionAll(replica.select("offset")).agg(F.max("offset")).first()[0] or 0
     levels, reach = 1, RANGE_BYTES

@@ -100,6 +100,20 @@ def test_mixture_meets_targets(spark, texts):
     assert sorted(w for r in first for w in r.text.split()) == sorted(2 * [w for t in texts for w in (t or "").split()])
 
 
+def test_slots_of_many_and_of_large_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 64)
+    monkeypatch.setattr(mixing, "STREAM_PARTS", 8)
+    rows = [(i, f"s{i}", 100, 10.0, 3, 0 if i % 10 == 3 else 1 + i % 4) for i in range(3000)] + [(3000, None, 100, 10.0, 4000, 9000)]
+    plan = spark.createDataFrame(rows, "source_no int, source string, source_size long, target double, blocks long, slots long")
+    slots = mixing.mixture_slots(plan)
+    got = {r.source_no: r for r in slots.groupBy("source_no").agg(F.count("slot").alias("n"), F.countDistinct("slot").alias("own"), F.max("slot").alias("last")).collect()}
+    assert {no: (r.n, r.own, r.last + 1) for no, r in got.items()} == {r[0]: (r[5],) * 3 for r in rows if r[5]}
+    uses = slots.filter("source_no = 3000").groupBy("block").count().agg(F.count("block"), F.min("count"), F.max("count")).first()
+    assert tuple(uses) == (4000, 2, 3)
+    tasks = slots.filter("source_no = 3000").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1
+
+
 def test_capped_targets_reshare_the_excess():
     assert mixing.capped_targets([10, 100, 100], [5, 2, 1], 210) == pytest.approx([20, 380 / 3, 190 / 3])
     assert mixing.capped_targets([0, 0], [1, 1], 0) == [0, 0]
@@ -225,6 +239,9 @@ def test_audit_finds_damaged_records(spark):
     assert {(offsets[r.offset], r.status) for r in found.collect()} == {(17, "changed"), (40, "missing")}
     assert warc_fixity.audit(original.limit(0), original.limit(0)).isEmpty()
 
+    stored = warc_fixity.records(pages).select("file", "page_id", F.octet_length("record").alias("n_bytes"), F.sha2("record", 256).alias("digest"))
+    assert warc_fixity.audit(original, warc_fixity.placed(stored)).isEmpty()
+
 
 def test_pages_without_an_id_fill_many_files(spark, monkeypatch):
     monkeypatch.setattr(warc_fixity, "PAGES_PER_FILE", 20)
@@ -245,6 +262,7 @@ def test_lines_on_many_sites_go(spark):
     assert got[0] == ("own 0\nfew sites", 1) and got[9] == ("own 9\nown too 9", 1)
     assert got[20] == (None, 0) and got[21] == ("", 0) and got[22] == ("\n\n", 1)
     assert line_spread.cleaned(docs).columns == docs.columns
+    assert {r.lines_removed for r in line_spread.cleaned(docs.withColumn("lines_removed", F.lit("mine"))).collect()} == {"mine"}
     exact = docs.select("source", F.explode(F.split("text", "\n")).alias("line")).groupBy(F.lower(F.trim("line")).alias("line")).agg(
         F.countDistinct(F.coalesce("source", F.lit("none"))).alias("sites")).filter("line != '' and sites >= 10")
     assert exact.count() == line_spread.boilerplate_lines(docs).count() == 1
